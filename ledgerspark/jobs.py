@@ -7,9 +7,15 @@ job is also available as a function of DataFrames for use on other inputs.
 
 from __future__ import annotations
 
+import datetime as _dt
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from .plans import clustering as _clustering
+from .plans import fx as _fx
 from .plans import ledger as _ledger
+from .plans import limits as _limits
 from .sources.landing import read_landing
 
 
@@ -78,3 +84,79 @@ def duplicate_trade_names(spark: SparkSession, source_dir: str) -> DataFrame:
 def sector_monthly_expense(spark: SparkSession, source_dir: str) -> DataFrame:
     """Expense and income per counterparty sector and month across households."""
     return _ledger.sector_monthly_expense(ledger_enriched(spark, source_dir))
+
+
+# --- outlier limits and clusters -------------------------------------------------------
+
+
+def ledger_iqr_limits(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Exact quartiles and outlier fences of ledger measures at ten calendar grains."""
+    values = _limits.ledger_values(_ledger.load_ledger(_cells(spark, source_dir)))
+    return _limits.iqr_limits(values)
+
+
+def ledger_outlier_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Values strictly outside their group's fences at each of the ten grains."""
+    values = _limits.ledger_values(_ledger.load_ledger(_cells(spark, source_dir)))
+    return _limits.count_outliers(values, _limits.iqr_limits(values))
+
+
+def approx_ledger_quartiles(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Approximate monthly quartiles and fences of ledger measures, for very large ledgers."""
+    values = _limits.ledger_values(_ledger.load_ledger(_cells(spark, source_dir)), grains=("m",))
+    return _limits.approx_quartiles(values)
+
+
+def cluster_ledger_entries(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Seven k-means clusters of enriched ledger rows on account, amounts and type flags."""
+    enriched = ledger_enriched(spark, source_dir)
+    return _clustering.cluster_entries(enriched, ["path", "sheet", "row_no", "period", "company_id"])
+
+
+# --- foreign exchange ------------------------------------------------------------------
+
+
+def _fx_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _fx.refresh_fx_history(read_landing(spark, source_dir, "fx_payloads"))
+
+
+def refresh_fx_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Typed daily FX history from the landed quote payloads."""
+    return _fx_history(spark, source_dir)
+
+
+def fx_fetch_status(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Fetch attempts, failures and last error per currency and requested day."""
+    return _fx.fx_fetch_status(read_landing(spark, source_dir, "fx_payloads"))
+
+
+def missing_fx_requests(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Currency-days of the 2024 request spine the FX history does not hold."""
+    return _fx.missing_fx_requests(_fx_history(spark, source_dir), _dt.date(2024, 1, 1), _dt.date(2025, 1, 1), 1)
+
+
+def fx_rates_as_of(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Latest sell rate on or before every calendar day, per currency."""
+    return _fx.fx_rates_as_of(_fx_history(spark, source_dir))
+
+
+def currency_pairs(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Distinct currency code, symbol and type triples of the FX history."""
+    return _fx.currency_pairs(_fx_history(spark, source_dir))
+
+
+def fx_rate_pivot_daily(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One row per requested day with one sell-rate column per currency."""
+    return _fx.rate_pivot(_fx_history(spark, source_dir))
+
+
+def fx_monthly_stats(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Monthly sell-rate statistics per currency."""
+    return _fx.fx_monthly_stats(_fx_history(spark, source_dir))
+
+
+def ledger_with_fx_rates(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Ledger entries with that day's USD and EUR sell rates, kept only when both exist."""
+    ledger = _ledger.load_ledger(_cells(spark, source_dir))
+    out = _fx.attach_rates(ledger, _fx_history(spark, source_dir), ("USD", "EUR"), how="inner")
+    return out.select("path", "sheet", "row_no", "period", "lookup_day", "actual_amount", "fx_usd", "fx_eur")
