@@ -13,9 +13,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .plans import clustering as _clustering
+from .plans import credit as _credit
 from .plans import fx as _fx
 from .plans import ledger as _ledger
 from .plans import limits as _limits
+from .plans import weather as _weather
 from .sources.landing import read_landing
 
 
@@ -160,3 +162,74 @@ def ledger_with_fx_rates(spark: SparkSession, source_dir: str) -> DataFrame:
     ledger = _ledger.load_ledger(_cells(spark, source_dir))
     out = _fx.attach_rates(ledger, _fx_history(spark, source_dir), ("USD", "EUR"), how="inner")
     return out.select("path", "sheet", "row_no", "period", "lookup_day", "actual_amount", "fx_usd", "fx_eur")
+
+
+# --- weather ---------------------------------------------------------------------------
+
+# Reference date of the weather reload rule and the station that enriches the ledger.
+WEATHER_AS_OF = _dt.date(2024, 12, 31)
+LEDGER_STATION = "Q000"
+
+
+def _hourly(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _weather.load_weather_hourly(read_landing(spark, source_dir, "weather_lines"))
+
+
+def load_weather_hourly(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Hourly station observations, the latest download of each hour winning."""
+    return _hourly(spark, source_dir)
+
+
+def incomplete_weather_years(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Station years to reload: the current year and years without a December reading."""
+    return _weather.incomplete_weather_years(_hourly(spark, source_dir), WEATHER_AS_OF)
+
+
+def weather_station_catalog(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each station with its coordinates, founding date and observed range."""
+    return _weather.weather_station_catalog(_hourly(spark, source_dir))
+
+
+def weather_missing_hours(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Missing and empty hours per station and day."""
+    return _weather.weather_missing_hours(_hourly(spark, source_dir))
+
+
+def ledger_daily_weather(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Ledger entries with one station's daily weather means for their day."""
+    ledger = _ledger.load_ledger(_cells(spark, source_dir))
+    daily = _weather.daily_means(_hourly(spark, source_dir), LEDGER_STATION)
+    out = _weather.attach_daily_weather(ledger, daily)
+    return out.select(
+        "path", "sheet", "row_no", "period", "lookup_day", *[f"mean_{m}" for m in _weather.LEDGER_WEATHER_MEASURES]
+    )
+
+
+# --- credit rates ----------------------------------------------------------------------
+
+# Institutions chosen for the benchmark: those whose name contains any of these patterns.
+BENCHMARK_PATTERNS = ("s.a.",)
+
+
+def _rates(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _credit.load_credit_rates(read_landing(spark, source_dir, "rate_cells"))
+
+
+def load_credit_rates(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Typed credit rates per product, rate basis and institution."""
+    return _rates(spark, source_dir)
+
+
+def credit_rate_codes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Product and basis codes and composite rate ids of the credit rates."""
+    return _credit.credit_rate_codes(_rates(spark, source_dir))
+
+
+def credit_rate_benchmark(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Chosen banks' rates beside min, max, mean and median over all banks."""
+    return _credit.credit_rate_benchmark(_rates(spark, source_dir), BENCHMARK_PATTERNS)
+
+
+def credit_rate_product_stats(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Market statistics of credit rates per product, basis and period."""
+    return _credit.credit_rate_product_stats(_rates(spark, source_dir))
