@@ -13,10 +13,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .plans import clustering as _clustering
+from .plans import commodities as _commodities
 from .plans import credit as _credit
 from .plans import fx as _fx
 from .plans import ledger as _ledger
 from .plans import limits as _limits
+from .plans import trade as _trade
 from .plans import weather as _weather
 from .sources.landing import read_landing
 
@@ -233,3 +235,58 @@ def credit_rate_benchmark(spark: SparkSession, source_dir: str) -> DataFrame:
 def credit_rate_product_stats(spark: SparkSession, source_dir: str) -> DataFrame:
     """Market statistics of credit rates per product, basis and period."""
     return _credit.credit_rate_product_stats(_rates(spark, source_dir))
+
+
+# --- commodity prices ------------------------------------------------------------------
+
+
+def _prices(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _commodities.load_commodity_prices(
+        read_landing(spark, source_dir, "price_cells"), read_landing(spark, source_dir, "price_catalog")
+    )
+
+
+def load_commodity_prices(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Labelled commodity price series keyed by indicator and date."""
+    return _prices(spark, source_dir)
+
+
+def commodity_monthly_stats(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Monthly BRL price statistics per commodity indicator."""
+    return _commodities.commodity_monthly_stats(_prices(spark, source_dir))
+
+
+# --- foreign trade ---------------------------------------------------------------------
+
+# Request plan of the trade feed: quarterly windows over the covered span, both directions.
+TRADE_PLAN = ("201901", "202412", 3, (1, 2))
+
+
+def _trade_payloads(spark: SparkSession, source_dir: str) -> DataFrame:
+    return read_landing(spark, source_dir, "trade_payloads")
+
+
+def refresh_trade_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Typed trade records of the latest successful response per window."""
+    return _trade.refresh_trade_history(_trade_payloads(spark, source_dir))
+
+
+def trade_fetch_status(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One status row per trade request."""
+    return _trade.trade_fetch_status(_trade_payloads(spark, source_dir))
+
+
+def pending_trade_windows(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Planned windows and directions with no successful stored response."""
+    start, end, step, directions = TRADE_PLAN
+    return _trade.pending_trade_windows(_trade_payloads(spark, source_dir), start, end, step, directions)
+
+
+def trade_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Monthly trade of the default product basket by country and direction."""
+    return _trade.trade_summary(_trade_payloads(spark, source_dir))
+
+
+def trade_by_product_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Monthly trade per product code and direction."""
+    return _trade.trade_by_product_month(_trade_payloads(spark, source_dir))
