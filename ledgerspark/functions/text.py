@@ -72,7 +72,7 @@ def split_last(c, sep: str = " - ") -> tuple[Column, Column]:
 
 def ascii_only(c) -> Column:
     """En dash to hyphen, no-break space to space, then every non-ASCII character deleted."""
-    c = F.translate(_col(c), "– ", "- ")
+    c = F.translate(_col(c), "\u2013\u00a0", "- ")
     return F.regexp_replace(c, r"[^\x00-\x7F]", "")
 
 

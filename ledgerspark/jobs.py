@@ -15,11 +15,14 @@ from pyspark.sql import functions as F
 from .plans import clustering as _clustering
 from .plans import commodities as _commodities
 from .plans import credit as _credit
+from .plans import faces as _faces
 from .plans import fx as _fx
 from .plans import ledger as _ledger
 from .plans import limits as _limits
+from .plans import terms as _terms
 from .plans import trade as _trade
 from .plans import weather as _weather
+from .sources import html as _html
 from .sources.landing import read_landing
 
 
@@ -290,3 +293,67 @@ def trade_summary(spark: SparkSession, source_dir: str) -> DataFrame:
 def trade_by_product_month(spark: SparkSession, source_dir: str) -> DataFrame:
     """Monthly trade per product code and direction."""
     return _trade.trade_by_product_month(_trade_payloads(spark, source_dir))
+
+
+# --- terms of office -------------------------------------------------------------------
+
+# Day that closes a term still open ("atualidade") for lookups.
+TERMS_AS_OF = _dt.date(2024, 12, 31)
+
+
+def _term_pages(spark: SparkSession, source_dir: str) -> DataFrame:
+    return read_landing(spark, source_dir, "term_pages")
+
+
+def html_table_cells(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The first HTML table of every term page as a span-expanded cell grid."""
+    return _html.html_table_cells(_term_pages(spark, source_dir))
+
+
+def load_office_terms(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Interval table of office holders from the latest term page."""
+    return _terms.load_office_terms(_term_pages(spark, source_dir)).orderBy("id")
+
+
+def ledger_office_term(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each ledger entry with the office term in force on its day."""
+    ledger = _ledger.load_ledger(_cells(spark, source_dir))
+    terms = _terms.load_office_terms(_term_pages(spark, source_dir))
+    out = _terms.ledger_office_term(ledger, terms, TERMS_AS_OF)
+    return out.select("path", "sheet", "row_no", "period", "lookup_day", "term_id")
+
+
+# --- gallery matching ------------------------------------------------------------------
+
+# Largest Euclidean distance between embeddings that still counts as the same person.
+FACE_TOLERANCE = 0.5
+
+
+def _faces_in(spark: SparkSession, source_dir: str) -> tuple[DataFrame, DataFrame]:
+    return read_landing(spark, source_dir, "face_items"), read_landing(spark, source_dir, "people")
+
+
+def person_display_names(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One display name per person row."""
+    return _faces.person_display_names(read_landing(spark, source_dir, "people"))
+
+
+def enroll_gallery(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Gallery images with status and label; single-face images are enrolled."""
+    return _faces.enroll_gallery(*_faces_in(spark, source_dir))
+
+
+def match_probe_faces(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Exact nearest enrolled face within tolerance for every probe face."""
+    return _faces.match_probe_faces(*_faces_in(spark, source_dir), tolerance=FACE_TOLERANCE)
+
+
+def approx_match_probe_faces(spark: SparkSession, source_dir: str) -> DataFrame:
+    """LSH-based approximate probe labelling for large galleries."""
+    out = _faces.match_probe_faces(*_faces_in(spark, source_dir), tolerance=FACE_TOLERANCE, approximate=True)
+    return out.drop("candidates")
+
+
+def gallery_match_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Combined report of gallery images, probe faces and faceless probes."""
+    return _faces.gallery_match_report(*_faces_in(spark, source_dir), tolerance=FACE_TOLERANCE)
