@@ -24,6 +24,8 @@ from .plans import trade as _trade
 from .plans import weather as _weather
 from .sources import html as _html
 from .sources.landing import read_landing
+from .session import work_dir
+from .streaming import ingest as _ingest
 
 
 def _cells(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -357,3 +359,42 @@ def approx_match_probe_faces(spark: SparkSession, source_dir: str) -> DataFrame:
 def gallery_match_report(spark: SparkSession, source_dir: str) -> DataFrame:
     """Combined report of gallery images, probe faces and faceless probes."""
     return _faces.gallery_match_report(*_faces_in(spark, source_dir), tolerance=FACE_TOLERANCE)
+
+
+# --- streaming ingestion ---------------------------------------------------------------
+# Each run streams the landing table into a fresh history table under the shared
+# checkpoint folder and returns that table, so the result equals the batch job.
+
+
+def _landing_path(source_dir: str, name: str) -> str:
+    return f"{source_dir.rstrip('/')}/{name}.parquet"
+
+
+def stream_fx_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
+    """FX payloads ingested as a restartable stream into the daily history."""
+    base = work_dir(spark, "stream_fx")
+    _ingest.stream_fx_ingest(spark, _landing_path(source_dir, "fx_payloads"), f"{base}/history", f"{base}/checkpoint")
+    return _ingest.read_fx_history(spark, f"{base}/history")
+
+
+def stream_trade_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Trade responses ingested as a restartable stream into the trade history."""
+    base = work_dir(spark, "stream_trade")
+    _ingest.stream_trade_ingest(
+        spark, _landing_path(source_dir, "trade_payloads"), f"{base}/history", f"{base}/status", f"{base}/checkpoint"
+    )
+    return _ingest.read_trade_history(spark, f"{base}/history")
+
+
+def stream_weather_upsert(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Hourly observations upserted from landing archive lines as a stream."""
+    base = work_dir(spark, "stream_weather")
+    _ingest.stream_weather_upsert(spark, _landing_path(source_dir, "weather_lines"), f"{base}/history", f"{base}/checkpoint")
+    return _ingest.read_weather_history(spark, f"{base}/history")
+
+
+def stream_ledger_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Newly landed ledger workbooks ingested as a restartable stream into the long ledger."""
+    base = work_dir(spark, "stream_ledger")
+    _ingest.stream_ledger_ingest(spark, _landing_path(source_dir, "cashbook_cells"), f"{base}/history", f"{base}/checkpoint")
+    return _ingest.read_ledger_history(spark, f"{base}/history")

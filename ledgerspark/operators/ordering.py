@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 
 
 def _pick_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str], pick) -> DataFrame:
+    order = [c for c in order if c not in keys]
     rest = [c for c in df.columns if c not in keys and c not in order]
-    packed = F.struct(*[F.col(c) for c in order], *[F.col(c) for c in rest]).alias("_row")
+    packed = F.struct(*[F.col(c) for c in order + rest])
     out = df.groupBy(*keys).agg(pick(packed).alias("_row"))
     return out.select(*keys, *[F.col("_row")[c].alias(c) for c in order + rest]).select(*df.columns)
 

@@ -1,0 +1 @@
+"""Restartable incremental ingestion of the landing feeds with Structured Streaming."""
