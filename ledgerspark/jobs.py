@@ -107,7 +107,7 @@ def ledger_iqr_limits(spark: SparkSession, source_dir: str) -> DataFrame:
 def ledger_outlier_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Values strictly outside their group's fences at each of the ten grains."""
     values = _limits.ledger_values(_ledger.load_ledger(_cells(spark, source_dir)))
-    return _limits.count_outliers(values, _limits.iqr_limits(values))
+    return _limits.count_outliers(values)
 
 
 def approx_ledger_quartiles(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -1,6 +1,14 @@
 """DataFrame-to-DataFrame operators; none mutates its input."""
 
-from .aggregates import distinct_concat, exact_quantiles, first_non_null, group_stats, last_non_null
+from .aggregates import (
+    distinct_concat,
+    exact_quantiles,
+    first_non_null,
+    group_stats,
+    last_non_null,
+    quantiles_of_ranked,
+    ranked_values,
+)
 from .joins import as_of_days, interval_lookup
 from .ordering import first_per_key, forward_fill, latest_per_key, number_rows, union_keep_first, upsert_latest
 from .reshape import (
@@ -39,6 +47,8 @@ __all__ = [
     "latest_per_key",
     "month_windows",
     "number_rows",
+    "quantiles_of_ranked",
+    "ranked_values",
     "one_hot",
     "plan_attainment",
     "region",
