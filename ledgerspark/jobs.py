@@ -12,6 +12,7 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from .plans import bi as _bi
 from .plans import clustering as _clustering
 from .plans import commodities as _commodities
 from .plans import credit as _credit
@@ -398,3 +399,29 @@ def stream_ledger_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
     base = work_dir(spark, "stream_ledger")
     _ingest.stream_ledger_ingest(spark, _landing_path(source_dir, "cashbook_cells"), f"{base}/history", f"{base}/checkpoint")
     return _ingest.read_ledger_history(spark, f"{base}/history")
+
+
+# --- BI table, reports and the daily run -----------------------------------------------
+
+
+def build_ledger_bi_table(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The full BI table: ledger, hierarchy, companies, flags, cluster, FX, office term, weather."""
+    return _bi.build_ledger_bi_table(
+        _cells(spark, source_dir),
+        read_landing(spark, source_dir, "fx_payloads"),
+        _term_pages(spark, source_dir),
+        read_landing(spark, source_dir, "weather_lines"),
+        TERMS_AS_OF,
+        LEDGER_STATION,
+    )
+
+
+def export_ledger_workbooks(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The BI table as spreadsheet reports, one bounded workbook per household and year."""
+    return _bi.export_workbooks(build_ledger_bi_table(spark, source_dir))
+
+
+def daily_refresh_run(spark: SparkSession, source_dir: str) -> DataFrame:
+    """All feeds and workbook jobs in the project's order, written under a fresh run folder."""
+    out_dir = work_dir(spark, "daily_run")
+    return _bi.daily_refresh_run(spark, source_dir, out_dir, TERMS_AS_OF, LEDGER_STATION)
