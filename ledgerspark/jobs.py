@@ -203,6 +203,11 @@ def weather_missing_hours(spark: SparkSession, source_dir: str) -> DataFrame:
     return _weather.weather_missing_hours(_hourly(spark, source_dir))
 
 
+def weather_rollup_daily(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per station and day: min, max, mean and median of each hourly measure."""
+    return _weather.weather_rollup(_hourly(spark, source_dir))
+
+
 def ledger_daily_weather(spark: SparkSession, source_dir: str) -> DataFrame:
     """Ledger entries with one station's daily weather means for their day."""
     ledger = _ledger.load_ledger(_cells(spark, source_dir))
