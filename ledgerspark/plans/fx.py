@@ -88,7 +88,9 @@ def refresh_fx_history(payloads: DataFrame) -> DataFrame:
 
     Ties on fetch time go to the larger request id; a rerun gives the same table.
     """
-    ok = unique_payloads(payloads).filter(F.col("ok") & F.col("body").isNotNull())
+    # Copies of a landed row are identical, so filtering before de-duplicating is the same
+    # and lets the filter reach the scan.
+    ok = unique_payloads(payloads.filter(F.col("ok") & F.col("body").isNotNull()))
     winners = latest_per_key(
         ok.select("currency_code", "requested_day", "fetched_at", "request_id", "body"),
         ["currency_code", "requested_day"],

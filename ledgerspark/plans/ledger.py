@@ -24,6 +24,7 @@ from ..operators import cell, plan_attainment, schedule_slip, split_income_expen
 from ..sources.cells import sheet_rows
 
 LEDGER_SHEET = r"^Fluxo_de_Caixa[0-9]{4}$"
+LEDGER_SHEET_PREFIX = "Fluxo_de_Caixa"
 CELL_KEYS = ("path", "sheet_no", "row_no")
 # Header text of cell AB2 that marks an actual-only ledger sheet.
 ACTUAL_ONLY_MARK = "Realizado"
@@ -55,7 +56,7 @@ def _v(i: int) -> F.Column:
 
 def ledger_layouts(cells: DataFrame) -> DataFrame:
     """One row per ledger sheet: year, layout (actual-only or planned and actual) and data rows."""
-    rows = sheet_rows(cells, sheet_pattern=LEDGER_SHEET, keys=CELL_KEYS)
+    rows = sheet_rows(cells, sheet_pattern=LEDGER_SHEET, keys=CELL_KEYS, sheet_prefix=LEDGER_SHEET_PREFIX)
     header = (
         rows.filter(F.col("row_no") == 2)
         .groupBy("path", "sheet")
@@ -94,7 +95,7 @@ def load_ledger(cells: DataFrame) -> DataFrame:
     from each sheet's header row and reaches the data rows through an equi-join on
     (path, sheet); the 12 months are produced by a generator on each row.
     """
-    rows = sheet_rows(cells, sheet_pattern=LEDGER_SHEET, keys=CELL_KEYS)
+    rows = sheet_rows(cells, sheet_pattern=LEDGER_SHEET, keys=CELL_KEYS, sheet_prefix=LEDGER_SHEET_PREFIX)
     layout = _sheet_layout(rows)
     data = rows.filter((F.col("row_no") >= 3) & cell(0).isNotNull() & (F.trim(cell(0)) != ""))
     data = data.join(layout, ["path", "sheet"], "left")

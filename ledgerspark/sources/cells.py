@@ -19,14 +19,19 @@ def sheet_rows(
     sheet_pattern: str | None = None,
     first_row: int = 1,
     keys: Sequence[str] = ("path", "sheet", "row_no"),
+    sheet_prefix: str | None = None,
 ) -> DataFrame:
-    """Rows of the sheets chosen by exact name or regular expression, from `first_row` on.
+    """Rows of the sheets chosen by exact name, name prefix or regular expression, from
+    `first_row` on.
 
-    The sheet filter and row filter are plain predicates, so they reach the Parquet scan.
+    Name, prefix and row filters reach the Parquet scan; a regular expression cannot, so give
+    its literal prefix too when it has one.
     """
     out = cells
     if sheet is not None:
         out = out.filter(F.col("sheet") == sheet)
+    if sheet_prefix is not None:
+        out = out.filter(F.col("sheet").startswith(sheet_prefix))
     if sheet_pattern is not None:
         out = out.filter(F.col("sheet").rlike(sheet_pattern))
     if first_row > 1:
