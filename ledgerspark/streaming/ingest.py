@@ -174,3 +174,34 @@ def stream_ledger_ingest(
 
 def read_ledger_history(spark: SparkSession, table: str) -> DataFrame:
     return spark.read.parquet(table).select(*ledger_plan.LEDGER_COLUMNS)
+
+
+# --- windowed rollups ------------------------------------------------------------------
+
+
+def stream_rollup(
+    stream: DataFrame,
+    keys: list[str],
+    time_col: str,
+    measures: list[str],
+    width: str = "1 day",
+    delay: str = "2 days",
+) -> DataFrame:
+    """Tumbling-window min, max, mean and median of each measure per key, as a stream.
+
+    The watermark lets Spark drop the state of windows older than `delay` behind the latest
+    reading; rows arriving later than that may be dropped. In append mode a window is emitted
+    once, when it closes. Windows hold at most the readings of one key and one width, so the
+    exact median is bounded.
+    """
+    ts = F.col(time_col).cast("timestamp")
+    stats = []
+    for m in measures:
+        c = F.col(m)
+        stats += [F.min(c).alias(f"{m}_min"), F.max(c).alias(f"{m}_max"), F.avg(c).alias(f"{m}_mean"), F.median(c).alias(f"{m}_median")]
+    return (
+        stream.withColumn("_event_time", ts)
+        .withWatermark("_event_time", delay)
+        .groupBy(*keys, F.window("_event_time", width).alias("window"))
+        .agg(F.count("*").alias("n_readings"), *stats)
+    )
