@@ -153,3 +153,23 @@ def test_fx_stream_restart_equals_batch(spark, sf001):
     assert first > 0
     assert sorted(map(tuple, streamed.collect())) == sorted(map(tuple, batch.collect()))
     shutil.rmtree(base)
+
+
+def test_ledger_clusters_are_nearest_to_their_own_mean(spark, sf001):
+    from ledgerspark import jobs
+
+    keys = ["path", "sheet", "row_no", "period", "company_id"]
+    enriched = jobs.ledger_enriched(spark, sf001)
+    clusters = jobs.cluster_ledger_entries(spark, sf001)
+    feats = list(clustering.FEATURES)
+    rows = enriched.select(*keys, *[F.coalesce(F.col(c).cast("double"), F.lit(0.0)).alias(c) for c in feats])
+    cond = [rows[k].eqNullSafe(clusters[k]) for k in keys]
+    pdf = rows.join(clusters, cond).select(rows["*"], clusters["cluster"]).toPandas()
+    assert len(pdf) == rows.count() and pdf["cluster"].nunique() <= 7
+    centres = pdf.groupby("cluster")[feats].mean()
+    x = pdf[feats].to_numpy()
+    d = np.sqrt(((x[:, None, :] - centres.to_numpy()[None, :, :]) ** 2).sum(axis=2))
+    own = d[np.arange(len(pdf)), pdf["cluster"].map({c: i for i, c in enumerate(centres.index)}).to_numpy()]
+    assert np.all(own <= d.min(axis=1) * (1 + 1e-6) + 1e-9)
+    ordered = [tuple(c) for c in centres.to_numpy()]
+    assert ordered == sorted(ordered)
