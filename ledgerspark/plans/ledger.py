@@ -25,7 +25,6 @@ from ..sources.cells import sheet_rows
 
 LEDGER_SHEET = r"^Fluxo_de_Caixa[0-9]{4}$"
 LEDGER_SHEET_PREFIX = "Fluxo_de_Caixa"
-CELL_KEYS = ("path", "sheet_no", "row_no")
 # Header text of cell AB2 that marks an actual-only ledger sheet.
 ACTUAL_ONLY_MARK = "Realizado"
 # Movement types: E income, S fixed expense, V variable expense, I investment, T transfer.
@@ -56,7 +55,7 @@ def _v(i: int) -> F.Column:
 
 def ledger_layouts(cells: DataFrame) -> DataFrame:
     """One row per ledger sheet: year, layout (actual-only or planned and actual) and data rows."""
-    rows = sheet_rows(cells, sheet_pattern=LEDGER_SHEET, keys=CELL_KEYS, sheet_prefix=LEDGER_SHEET_PREFIX)
+    rows = sheet_rows(cells, sheet_pattern=LEDGER_SHEET, sheet_prefix=LEDGER_SHEET_PREFIX)
     header = (
         rows.filter(F.col("row_no") == 2)
         .groupBy("path", "sheet")
@@ -95,7 +94,7 @@ def load_ledger(cells: DataFrame) -> DataFrame:
     from each sheet's header row and reaches the data rows through an equi-join on
     (path, sheet); the 12 months are produced by a generator on each row.
     """
-    rows = sheet_rows(cells, sheet_pattern=LEDGER_SHEET, keys=CELL_KEYS, sheet_prefix=LEDGER_SHEET_PREFIX)
+    rows = sheet_rows(cells, sheet_pattern=LEDGER_SHEET, sheet_prefix=LEDGER_SHEET_PREFIX)
     layout = _sheet_layout(rows)
     data = rows.filter((F.col("row_no") >= 3) & cell(0).isNotNull() & (F.trim(cell(0)) != ""))
     data = data.join(layout, ["path", "sheet"], "left")
@@ -152,7 +151,7 @@ def load_chart_of_accounts(cells: DataFrame) -> DataFrame:
 
     Inner joins within the workbook: an account without its group, category or type vanishes.
     """
-    rows = sheet_rows(cells, sheet="Plano_Contas", first_row=3, keys=CELL_KEYS)
+    rows = sheet_rows(cells, sheet="Plano_Contas", first_row=3)
     accounts = rows.select(
         "path",
         to_long(_v(0)).alias("account_id"),
@@ -193,7 +192,7 @@ def load_chart_of_accounts(cells: DataFrame) -> DataFrame:
 
 def load_companies(cells: DataFrame) -> DataFrame:
     """Company register with its sector, a clean tax id and the e-mail list."""
-    rows = sheet_rows(cells, sheet="Empresas", first_row=3, keys=CELL_KEYS)
+    rows = sheet_rows(cells, sheet="Empresas", first_row=3)
     companies = rows.select(
         "path",
         to_long(_v(0)).alias("company_id"),
@@ -208,7 +207,7 @@ def load_companies(cells: DataFrame) -> DataFrame:
         _v(27).alias("status"),
     ).filter(F.col("company_id").isNotNull())
     sectors = (
-        sheet_rows(cells, sheet="Parametros", first_row=3, keys=CELL_KEYS)
+        sheet_rows(cells, sheet="Parametros", first_row=3)
         .select(
             "path",
             to_long(_v(0)).alias("sector_id"),

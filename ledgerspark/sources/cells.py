@@ -2,15 +2,19 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def unique_rows(cells: DataFrame, keys: Sequence[str] = ("path", "sheet", "row_no")) -> DataFrame:
-    """Count a sheet row landed more than once only once (copies share these keys)."""
-    return cells.dropDuplicates(list(keys))
+def unique_rows(cells: DataFrame) -> DataFrame:
+    """Count a sheet row landed more than once only once.
+
+    A row landed twice (the same file read again) is a whole copy of the first, so a hash
+    distinct over the full row removes it. Unlike keeping the first row per key, which over
+    an array of cells plans as a sort-based aggregate, it combines map-side in a hash map,
+    and filters on the cells still reach below it.
+    """
+    return cells.distinct()
 
 
 def sheet_rows(
@@ -18,7 +22,6 @@ def sheet_rows(
     sheet: str | None = None,
     sheet_pattern: str | None = None,
     first_row: int = 1,
-    keys: Sequence[str] = ("path", "sheet", "row_no"),
     sheet_prefix: str | None = None,
 ) -> DataFrame:
     """Rows of the sheets chosen by exact name, name prefix or regular expression, from
@@ -36,7 +39,7 @@ def sheet_rows(
         out = out.filter(F.col("sheet").rlike(sheet_pattern))
     if first_row > 1:
         out = out.filter(F.col("row_no") >= first_row)
-    return unique_rows(out, keys)
+    return unique_rows(out)
 
 
 def missing_sheet(cells: DataFrame, sheet: str) -> DataFrame:
