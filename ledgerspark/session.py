@@ -12,15 +12,18 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by `spark.checkpoint.dir`.
 
     On a cluster this must be set to storage every executor can reach. Only when it is unset,
-    as in a local test session, a fresh local folder is made and registered.
+    as in a local test session, a fresh local folder is registered as the context's
+    checkpoint folder (the setting itself cannot change once the session runs).
     """
+    sc = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = tempfile.mkdtemp(prefix="ledgerspark-")
-        spark.conf.set("spark.checkpoint.dir", root)
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(root)
-    return root.rstrip("/")
+    if root:
+        if sc.getCheckpointDir() is None:
+            sc.setCheckpointDir(root)
+        return root.rstrip("/")
+    if sc.getCheckpointDir() is None:
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="ledgerspark-"))
+    return sc.getCheckpointDir().rstrip("/")
 
 
 def work_dir(spark: SparkSession, name: str) -> str:

@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 import os
-import tempfile
 
 import pytest
 from pyspark.sql import SparkSession
 
+from ledgerspark.session import checkpoint_root
+
 
 def data_root() -> str:
     """Folder holding the sf0.001, sf0.01 and sf0.1 landing folders."""
@@ -26,9 +27,7 @@ def spark():
     )
     session = builder.getOrCreate()
     session.sparkContext.setLogLevel("ERROR")
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="ledgerspark-test-"))
-    session.sparkContext.setCheckpointDir(session.conf.get("spark.checkpoint.dir"))
+    checkpoint_root(session)
     yield session
     session.stop()
 

@@ -173,3 +173,35 @@ def test_ledger_clusters_are_nearest_to_their_own_mean(spark, sf001):
     assert np.all(own <= d.min(axis=1) * (1 + 1e-6) + 1e-9)
     ordered = [tuple(c) for c in centres.to_numpy()]
     assert ordered == sorted(ordered)
+
+
+def test_workbook_export_round_trips_every_row(spark):
+    from ledgerspark.plans import bi
+
+    rows = [
+        ("casa-a.xlsx", "Fluxo_de_Caixa2023", 3, "2023-01-01", 10, 2023, "Mercado & Cia <b>", 12.5, ["a@x.com", "b@y.com"]),
+        ("casa-a.xlsx", "Fluxo_de_Caixa2023", 3, "2023-02-01", None, 2023, None, None, None),
+        ("casa-a.xlsx", "Fluxo_de_Caixa2023", 4, "2023-01-01", 11, 2023, "ação > 1", -3.0, []),
+        ("casa-a.xlsx", "Fluxo_de_Caixa2024", 3, "2024-05-01", 10, 2024, "x", 0.0, None),
+        ("casa-b.xlsx", "Fluxo_de_Caixa2023", 3, "2023-03-01", 12, 2023, "", 1e7, ["c@z.com"]),
+    ] + [("casa-c.xlsx", "Fluxo_de_Caixa2023", 3 + i, "2023-01-01", i, 2023, f"n{i}", float(i), None) for i in range(7)]
+    df = spark.createDataFrame(
+        rows,
+        "path string, sheet string, row_no int, period string, company_id bigint, year int, "
+        "counterparty string, amount double, emails array<string>",
+    ).withColumn("period", F.to_date("period"))
+    out = bi.export_workbooks(df, max_rows=3).collect()
+    expected = sorted(
+        tuple(r) for r in df.select(*[F.col(c).cast("string") for c in df.columns]).collect()
+    )
+    got = []
+    for part in out:
+        decoded = list(decode_xlsx(bytes(part["content"])))
+        assert decoded[0][3] == df.columns
+        body = [tuple(cells) for _, _, _, cells in decoded[1:]]
+        assert len(body) == part["n_rows"]
+        assert all(r[0] == part["household"] and int(r[5]) == part["year"] for r in body)
+        got.extend(body)
+    assert sorted(got) == expected
+    # casa-c holds 7 rows in one year: at most ceil(7 / 3) parts.
+    assert len({p["part"] for p in out if p["household"] == "casa-c.xlsx"}) <= 3
