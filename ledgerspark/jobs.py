@@ -208,6 +208,12 @@ def weather_rollup_daily(spark: SparkSession, source_dir: str) -> DataFrame:
     return _weather.weather_rollup(_hourly(spark, source_dir))
 
 
+def weather_rollup_4h(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per station, day and 4-hour bucket (0 to 5, half-open): min, max, mean and median of
+    each hourly measure, with first and last reading and hour count."""
+    return _weather.weather_rollup(_hourly(spark, source_dir), hours=4)
+
+
 def ledger_daily_weather(spark: SparkSession, source_dir: str) -> DataFrame:
     """Ledger entries with one station's daily weather means for their day."""
     ledger = _ledger.load_ledger(_cells(spark, source_dir))
@@ -233,6 +239,12 @@ def load_credit_rates(spark: SparkSession, source_dir: str) -> DataFrame:
     return _rates(spark, source_dir)
 
 
+def unknown_rate_labels(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Credit product and rate-basis labels that the code lists lack, with row counts: the
+    rows whose codes and composite rate ids come out null."""
+    return _credit.unknown_rate_labels(_rates(spark, source_dir))
+
+
 def credit_rate_codes(spark: SparkSession, source_dir: str) -> DataFrame:
     """Product and basis codes and composite rate ids of the credit rates."""
     return _credit.credit_rate_codes(_rates(spark, source_dir))
@@ -257,6 +269,14 @@ def _prices(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
+def uncatalogued_price_files(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Price files whose indicator the catalog lacks, with their row counts: rows the
+    labelled series leaves out."""
+    return _commodities.uncatalogued_files(
+        read_landing(spark, source_dir, "price_cells"), read_landing(spark, source_dir, "price_catalog")
+    )
+
+
 def load_commodity_prices(spark: SparkSession, source_dir: str) -> DataFrame:
     """Labelled commodity price series keyed by indicator and date."""
     return _prices(spark, source_dir)

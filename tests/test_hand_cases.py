@@ -225,3 +225,35 @@ def test_forward_fill_crosses_blocks(spark):
     df = spark.createDataFrame(rows, "sheet string, row_no int, label string")
     got = {r.row_no: r.label for r in forward_fill(df, ["label"], ["sheet"], "row_no", block_size=2).collect()}
     assert [got[i] for i in range(1, 10)] == ["A"] * 5 + ["B"] * 4
+
+
+def test_uncatalogued_price_files_count_each_row_once(spark):
+    from ledgerspark.plans import commodities
+
+    cells = spark.createDataFrame(
+        [
+            ("p/ind_111.xls", 111, 1, ["Título"]),
+            ("p/ind_999.xls", 999, 1, ["Título"]),
+            ("p/ind_999.xls", 999, 2, ["01/02/2024", "10,5"]),
+            ("p/ind_999.xls", 999, 2, ["01/02/2024", "10,5"]),
+            ("p/ind_998.xls", 998, 3, [None]),
+        ],
+        "path string, indicator long, row_no int, cells array<string>",
+    )
+    catalog = spark.createDataFrame([(111,)], "indicator long")
+    got = {(r.path, r.indicator): r.n_rows for r in commodities.uncatalogued_files(cells, catalog).collect()}
+    assert got == {("p/ind_999.xls", 999): 2, ("p/ind_998.xls", 998): 1}
+
+
+def test_four_hour_buckets_are_half_open(spark):
+    from ledgerspark.plans import weather
+
+    hours = [0, 3, 4, 7, 8, 23]
+    hourly = spark.createDataFrame(
+        [("S1", dt.datetime(2024, 1, 2, h), float(h)) for h in hours], "station_code string, obs_time timestamp, temp_c double"
+    )
+    got = {
+        r.bucket: (r.n_hours, r.temp_c_min, r.temp_c_max)
+        for r in weather.weather_rollup(hourly, hours=4, measures=["temp_c"]).collect()
+    }
+    assert got == {0: (2, 0.0, 3.0), 1: (2, 4.0, 7.0), 2: (1, 8.0, 8.0), 5: (1, 23.0, 23.0)}
