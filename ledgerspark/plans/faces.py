@@ -121,15 +121,23 @@ def _score_block(tolerance: float):
             return pd.DataFrame(columns=cols)
         p = np.array(probes["vector"].tolist(), dtype=float)
         g = np.array(gallery["vector"].tolist(), dtype=float)
-        d = np.sqrt(((p[:, None, :] - g[None, :, :]) ** 2).sum(axis=2))
-        pi, gi = np.nonzero(d <= tolerance)
+        # Squared distances as |p|^2 + |g|^2 - 2 p.g: one probes x gallery matrix, never a
+        # probes x gallery x dimensions array. The slack covers rounding in the expansion;
+        # candidates are then measured directly and cut at the tolerance.
+        pp = (p * p).sum(axis=1)[:, None]
+        gg = (g * g).sum(axis=1)[None, :]
+        d2 = pp + gg - 2.0 * (p @ g.T)
+        pi, gi = np.nonzero(d2 <= tolerance * tolerance + 1e-9 * (pp + gg) + 1e-12)
+        dist = np.sqrt(((p[pi] - g[gi]) ** 2).sum(axis=1))
+        keep = dist <= tolerance
+        pi, gi, dist = pi[keep], gi[keep], dist[keep]
         return pd.DataFrame(
             {
                 "item_id": probes["item_id"].to_numpy()[pi],
                 "position": probes["position"].to_numpy()[pi],
                 "gallery_item_id": gallery["gallery_item_id"].to_numpy()[gi],
                 "label": gallery["label"].to_numpy()[gi],
-                "distance": d[pi, gi],
+                "distance": dist,
             },
             columns=cols,
         )
