@@ -205,3 +205,22 @@ def test_workbook_export_round_trips_every_row(spark):
     assert sorted(got) == expected
     # casa-c holds 7 rows in one year: at most ceil(7 / 3) parts.
     assert len({p["part"] for p in out if p["household"] == "casa-c.xlsx"}) <= 3
+
+
+def test_daily_run_builds_the_same_bi_table_as_a_direct_build(spark, sf0001):
+    from ledgerspark import jobs
+    from ledgerspark.plans import bi
+    from ledgerspark.session import work_dir
+
+    out_dir = work_dir(spark, "daily-run-test")
+    run = bi.daily_refresh_run(spark, sf0001, out_dir, jobs.TERMS_AS_OF, jobs.LEDGER_STATION)
+    report = {r.table_name: r for r in run.collect()}
+    assert list(report) == [
+        "fx_history", "office_terms", "weather_hourly", "ledger", "chart_of_accounts", "companies",
+        "ledger_bi", "trade_history", "trade_status", "credit_rates", "commodity_prices",
+    ]
+    direct = jobs.build_ledger_bi_table(spark, sf0001)
+    stored = spark.read.parquet(report["ledger_bi"].table_path).select(*direct.columns)
+    assert report["ledger_bi"].n_rows == direct.count() > 0
+    assert stored.exceptAll(direct).count() == 0 and direct.exceptAll(stored).count() == 0
+
