@@ -224,3 +224,20 @@ def test_daily_run_builds_the_same_bi_table_as_a_direct_build(spark, sf0001):
     assert report["ledger_bi"].n_rows == direct.count() > 0
     assert stored.exceptAll(direct).count() == 0 and direct.exceptAll(stored).count() == 0
 
+
+
+def test_scan_files_is_case_insensitive_and_not_recursive(spark):
+    from ledgerspark.sources.landing import scan_files
+
+    base = tempfile.mkdtemp(prefix="scan-")
+    os.makedirs(os.path.join(base, "sub"))
+    for name in ("a.XLSX", "b.xlsx", "c.txt", os.path.join("sub", "d.xlsx")):
+        with open(os.path.join(base, name), "wb") as fh:
+            fh.write(b"made up")
+    got = sorted(os.path.basename(r.path) for r in scan_files(spark, base, [".xlsx"]).select("path").collect())
+    assert got == ["a.XLSX", "b.xlsx"]
+    one = scan_files(spark, os.path.join(base, "b.xlsx"), ["xlsx"]).collect()
+    assert len(one) == 1 and bytes(one[0].content) == b"made up"
+    with pytest.raises(FileNotFoundError):
+        scan_files(spark, base, ["zip"])
+    shutil.rmtree(base)
