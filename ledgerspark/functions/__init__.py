@@ -22,6 +22,7 @@ from .text import (
     extract_emails,
     file_name,
     file_stem,
+    request_url,
     normalize_label,
     split_label,
     split_last,
@@ -44,6 +45,7 @@ __all__ = [
     "extract_emails",
     "file_name",
     "file_stem",
+    "request_url",
     "map_codes",
     "match_score",
     "month_number",

@@ -124,3 +124,18 @@ def _regex_literal(s: str) -> str:
     for ch in s:
         out.append("\\" + ch if ch in r".^$*+?()[]{}|\/-" else ch)
     return "".join(out)
+
+
+def request_url(template: str, *fields) -> Column:
+    """One URL per request row: each `{}` of `template` filled, in order, with a field.
+
+    Fields are URL-encoded, so a compact JSON filter (`F.to_json(F.struct(...))`) or a date
+    written with slashes can stand in a query string.
+    """
+    parts = template.split("{}")
+    if len(parts) != len(fields) + 1:
+        raise ValueError(f"template has {len(parts) - 1} placeholders for {len(fields)} fields")
+    pieces: list[Column] = [F.lit(parts[0])]
+    for field, tail in zip(fields, parts[1:]):
+        pieces += [F.url_encode(_col(field).cast("string")), F.lit(tail)]
+    return F.concat(*pieces)

@@ -257,3 +257,18 @@ def test_four_hour_buckets_are_half_open(spark):
         for r in weather.weather_rollup(hourly, hours=4, measures=["temp_c"]).collect()
     }
     assert got == {0: (2, 0.0, 3.0), 1: (2, 4.0, 7.0), 2: (1, 8.0, 8.0), 5: (1, 23.0, 23.0)}
+
+
+def test_request_url_encodes_each_field(spark):
+    from ledgerspark.functions import request_url
+
+    df = spark.createDataFrame([("USD", "01/02/2024", 3)], "cur string, day string, n int")
+    flt = F.to_json(F.struct(F.lit("2024-01").alias("from"), F.col("n").alias("months")))
+    url = df.select(
+        request_url("https://example.test/quotes?c={}&d={}", "cur", "day").alias("a"),
+        request_url("https://example.test/trade?filter={}", flt).alias("b"),
+    ).first()
+    assert url.a == "https://example.test/quotes?c=USD&d=01%2F02%2F2024"
+    assert url.b == "https://example.test/trade?filter=%7B%22from%22%3A%222024-01%22%2C%22months%22%3A3%7D"
+    with pytest.raises(ValueError):
+        request_url("{}/{}", "cur")
