@@ -40,9 +40,9 @@ def _norm(v):
     if isinstance(v, float):
         if math.isnan(v):
             return "nan"
-        return round(v, 6) + 0.0
+        return v + 0.0
     if isinstance(v, decimal.Decimal):
-        return round(float(v), 6) + 0.0
+        return float(v) + 0.0
     if isinstance(v, dt.datetime):
         return v.replace(tzinfo=None).isoformat()
     if isinstance(v, dt.date):
@@ -56,9 +56,27 @@ def _norm(v):
     return v
 
 
+def _order(x):
+    """Sort key of a value: floats rounded, so summation-order noise does not reorder rows."""
+    if isinstance(x, float):
+        return (False, f"{round(x, 4) + 0.0}")
+    if isinstance(x, tuple):
+        return (x is None, str(tuple(_order(y) for y in x)))
+    return (x is None, str(x))
+
+
 def normalise(rows) -> list[tuple]:
     out = [tuple(_norm(x) for x in r) for r in rows]
-    return sorted(out, key=lambda r: tuple((x is None, str(x)) for x in r))
+    return sorted(out, key=lambda r: tuple(_order(x) for x in r))
+
+
+def same_value(a, b) -> bool:
+    """Equal, with floats equal up to 1e-9 relative (sums in another order differ in the last bits)."""
+    if isinstance(a, float) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-9)
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(same_value(x, y) for x, y in zip(a, b))
+    return a == b
 
 
 def assert_same_rows(spark_df, sql: str, source_dir: str) -> None:
@@ -67,5 +85,5 @@ def assert_same_rows(spark_df, sql: str, source_dir: str) -> None:
     actual = normalise(actual_df.collect())
     expected = normalise(expected)
     assert len(actual) == len(expected), f"row count {len(actual)} != {len(expected)}"
-    diffs = [(a, e) for a, e in zip(actual, expected) if a != e]
+    diffs = [(a, e) for a, e in zip(actual, expected) if not same_value(a, e)]
     assert not diffs, f"{len(diffs)} differing rows, first: {diffs[0]}"
