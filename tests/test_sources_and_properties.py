@@ -241,3 +241,16 @@ def test_scan_files_is_case_insensitive_and_not_recursive(spark):
     with pytest.raises(FileNotFoundError):
         scan_files(spark, base, ["zip"])
     shutil.rmtree(base)
+
+
+def test_bi_clusters_equal_the_clustering_job(spark, sf0001):
+    from ledgerspark import jobs
+
+    keys = ["path", "sheet", "row_no", "period", "company_id"]
+    table = jobs.build_ledger_bi_table(spark, sf0001).select(*keys, F.col("cluster").alias("bi_cluster"))
+    clusters = jobs.cluster_ledger_entries(spark, sf0001)
+    cond = [table[k].eqNullSafe(clusters[k]) for k in keys]
+    joined = table.join(clusters, cond, "full_outer")
+    assert joined.filter(table["bi_cluster"].isNull() | clusters["cluster"].isNull()).count() == 0
+    assert joined.filter(table["bi_cluster"] != clusters["cluster"]).count() == 0
+    assert table.count() == clusters.count() > 0
