@@ -35,7 +35,7 @@ _WORD = re.compile(r"\w+")
 _CAPITALS = bytes(range(65, 91))
 #: Letters of a word's beginning that count as a sign besides the word itself; compounds and endings share it.
 _BEGINNING = 4
-_MOST_SIGNS, _LEAST_DOCUMENTS, _LEAST_SCORE = 5000, 5, 7.0
+_MOST_SIGNS = 5000
 
 
 @dataclass(frozen=True)
@@ -83,7 +83,8 @@ def _find_signs(sample: DataFrame) -> dict[str, float]:
     expected = F.col("n") * (bad / n)
     score = (F.col("bad") - expected) / F.sqrt(expected * (1 - bad / n))
     odds = F.log((F.col("bad") + 0.5) / (F.col("n") - F.col("bad") + 0.5) * ((n - bad) / bad))
-    found = counts.filter((F.col("bad") >= _LEAST_DOCUMENTS) & (score >= _LEAST_SCORE)).select("sign", odds.alias("odds"), score.alias("score"))
+    # More documents bring more words, some of which stand out by chance: the bar rises with them.
+    found = counts.filter(score >= math.log2(n) / 2).select("sign", odds.alias("odds"), score.alias("score"))
     return {r["sign"]: r["odds"] for r in found.orderBy(F.desc("score"), "sign").limit(_MOST_SIGNS).collect() if r["odds"] > 1}
 
 
