@@ -24,11 +24,12 @@ from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 #: Split pattern of the rank files: contractions, letters, digits and other signs with one leading space, white space.
-SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+#: Alternatives with a common beginning share it, which finds the same pieces in less time.
+SPLIT_PATTERN = r"""'(?:s|t|re|ve|m|ll|d)| ?(?:\p{L}+|\p{N}+|[^\s\p{L}\p{N}]+)|\s+(?!\S)|\s+"""
 
 _NONE = np.int64(1) << np.int64(62)
 #: Pieces remembered between batches, characters handled at a time and tree nodes built at a time: they bound memory only.
-_REMEMBERED, _CHARACTERS, _NODES = 300_000, 2_000_000, 4_000_000
+_REMEMBERED, _CHARACTERS, _NODES = 800_000, 4_000_000, 1 << 16
 
 
 class BytePairEncoder:
@@ -122,13 +123,11 @@ class BytePairEncoder:
                 end += 1
             cut = [self.split.findall(t) if t else [] for t in texts[start:end]]
             new = list(set().union(*cut).difference(self.known))
-            ids = dict(zip(new, self.merge([p.encode() for p in new]), strict=True))
-            if len(self.known) + len(ids) <= _REMEMBERED:
-                self.known.update(ids)
-                out += [b"".join(map(self.known.__getitem__, pieces)) for pieces in cut]
-            else:
-                known = self.known.get
-                out += [b"".join([known(p) or ids[p] for p in pieces]) for pieces in cut]
+            self.known.update(zip(new, self.merge([p.encode() for p in new]), strict=True))
+            out += [b"".join(map(self.known.__getitem__, pieces)) for pieces in cut]
+            if len(self.known) > _REMEMBERED:
+                for piece in new:
+                    del self.known[piece]
             start = end
         return out
 
@@ -166,6 +165,7 @@ def decode(ids: str | Column, ranks: Broadcast, pattern: str = SPLIT_PATTERN) ->
     @F.arrow_udf("binary")
     def token_bytes(rows: pa.Array) -> pa.Array:
         encoder = _encoder(ranks.value, pattern)
-        return pa.array([encoder.decode(r.values.to_pylist()) if r.is_valid else b"" for r in rows], pa.binary())
+        values, offsets = rows.values.to_numpy(), rows.fill_null([]).offsets.to_pylist() if rows.null_count else rows.offsets.to_pylist()
+        return pa.array([encoder.decode(values[a:b].tolist()) for a, b in zip(offsets, offsets[1:])], pa.binary())
 
     return token_bytes(ids)

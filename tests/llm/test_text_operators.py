@@ -22,11 +22,15 @@ ODD_TEXTS = [
 ]
 
 
+#: The split pattern as the vocabulary's publisher states it.
+PUBLISHED_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+
+
 @pytest.fixture(scope="module")
 def reference():
     with open(os.path.join(os.environ["TOKENIZER_DIR"], jobs.RANK_FILE), "rb") as f:
         ranks = {base64.b64decode(t): int(r) for t, r in map(bytes.split, f)}
-    return tiktoken.Encoding("reference", pat_str=bpe.SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}), ranks
+    return tiktoken.Encoding("reference", pat_str=PUBLISHED_PATTERN, mergeable_ranks=ranks, special_tokens={}), ranks
 
 
 def test_token_ids_equal_tiktoken(spark, reference, sf0001):
