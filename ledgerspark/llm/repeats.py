@@ -39,7 +39,7 @@ from .common import staged
 from .rolling import RangeHashes
 
 #: Bytes of the substring that makes an anchor; bytes looked at in one step; bytes of a row group.
-_ANCHOR, _STEP, _ROW_GROUP = 40, 1 << 21, 1 << 24
+_ANCHOR, _STEP, _ROW_GROUP = 40, 1 << 20, 1 << 24
 _HASH_BITS = np.uint64(0xFFFFFFFF00000000)
 _PACKED = "bucket int, unit long, key binary, region binary, doc binary, place binary"
 _FOUND = "unit long, kind int, places binary"
@@ -96,13 +96,18 @@ class Texts:
         return tuple(np.concatenate(x) for x in zip(*found, strict=True))
 
     def strings(self, low: np.ndarray, high: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
-        """Start and hash of every string of the given regions."""
+        """Start and hash of every string of the given regions, some regions at a time."""
+        step = max(1, _STEP // (2 * length))
+        found = [self._strings(low[i : i + step], high[i : i + step], length) for i in range(0, len(low), step)]
+        if not found:
+            return np.zeros(0, np.int64), np.zeros(0, np.uint64)
+        return tuple(np.concatenate(x) for x in zip(*found, strict=True))
+
+    def _strings(self, low: np.ndarray, high: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
         sizes = high - low + length
         ends = np.cumsum(sizes)
         shift = np.repeat(low - (ends - sizes), sizes)
         places = np.arange(len(shift)) + shift
-        if len(places) < length:
-            return np.zeros(0, np.int64), np.zeros(0, np.uint64)
         inside = np.repeat(high, sizes)[: len(places) - length + 1] >= places[: len(places) - length + 1]
         return places[: len(inside)][inside], RangeHashes(self.bytes[places]).of_all(length)[inside]
 
