@@ -11,8 +11,8 @@
 
 Within a bucket, documents are compared with leaders in place of all with all. First each takes its most
 similar leader; what this links needs no more comparisons. Buckets that still hold several
-components go on with further leaders until every member has led, so no link between components is
-missed, at a cost per step that is linear in the bucket.
+components go on with further leaders, more of them in each step, until every member has led. So no
+link between components is missed, while members of one component are never compared again.
 
 Defined cases: a text of one to four words is one shingle; a text without words is linked with
 nothing. Rows with a null id get a component of null and are kept. Repeated rows with one id share
@@ -150,13 +150,13 @@ def link_similar(signatures: DataFrame, docs: DataFrame, percent: int = 75, part
 
     `signatures`: id, n_shingles, bands, sketch of distinct sets; `docs`: doc_id, text, whose full sets confirm.
     """
-    members = signatures.select("id", F.explode("bands").alias("bucket"))
+    members = signatures.select("id", "n_shingles", F.explode("bands").alias("bucket"))
     shared = members.groupBy("bucket").agg(F.count("*").alias("n")).filter("n > 1").select("bucket")
     members = staged(members.join(shared, "bucket"), "near-buckets")
     involved = members.select(F.col("id").alias("doc_id")).distinct()
     sets = docs.join(involved, "doc_id", "left_semi").dropDuplicates(["doc_id"])
     sets = staged(sets.select(F.col("doc_id").alias("id"), _packed_sets(text_or_empty("text")).alias("shingles")), "near-sets")
-    sketches = signatures.select("id", "n_shingles", "sketch").join(involved.withColumnRenamed("doc_id", "id"), "id", "left_semi")
+    sketches = signatures.select("id", "sketch").join(involved.withColumnRenamed("doc_id", "id"), "id", "left_semi")
     sketches = staged(sketches, "near-sketches")
 
     def side(table: DataFrame, suffix: str) -> DataFrame:
@@ -172,23 +172,25 @@ def link_similar(signatures: DataFrame, docs: DataFrame, percent: int = 75, part
         leaders = staged(_leaders(members, step, parts), "near-leaders")
         if leaders.isEmpty():
             break
-        heads = members.select("bucket", F.col("id").alias("leader"), F.col("component").alias("leader_component")).join(leaders, ["bucket", "leader"])
-        pairs = members.join(heads, "bucket").filter("component != leader_component")
+        heads = members.select("bucket", F.col("id").alias("leader"), F.col("component").alias("leader_component"), F.col("n_shingles").alias("leader_size"))
+        pairs = members.join(heads.join(leaders, ["bucket", "leader"]), "bucket").filter("component != leader_component")
+        # The smaller set must make up the share of the larger one.
+        pairs = pairs.filter(100 * F.least("n_shingles", "leader_size") >= percent * F.greatest("n_shingles", "leader_size"))
         pairs = pairs.select(F.greatest("id", "leader").alias("a"), F.least("id", "leader").alias("b")).distinct()
         pairs = pairs.join(side(sketches, "_a"), F.col("a") == F.col("id_a")).join(side(sketches, "_b"), F.col("b") == F.col("id_b"))
-        # The smaller set must make up the share of the larger one.
-        sizes = 100 * F.least("n_shingles_a", "n_shingles_b") >= percent * F.greatest("n_shingles_a", "n_shingles_b")
-        near = pairs.filter(sizes).withColumn("estimate", _estimate("sketch_a", "sketch_b")).filter(F.col("estimate") >= percent / 100 - 0.3)
+        near = pairs.withColumn("estimate", _estimate("sketch_a", "sketch_b")).filter(F.col("estimate") >= percent / 100 - 0.3)
         if step == 0:
             near = near.groupBy("a").agg(F.max_by("b", F.struct("estimate", "b")).alias("b"))
         found = staged(confirmed(near.select("a", "b")), "near-links")
-        links = found if links is None else links.unionByName(found)
-        components = staged(connected_components(links), "near-components")
-        led = leaders.withColumnRenamed("leader", "id").withColumn("now", F.lit(True)) if step else leaders.limit(0).withColumnRenamed("leader", "id").withColumn("now", F.lit(True))
-        members = (
-            members.drop("component").join(components.withColumnRenamed("node", "id"), "id", "left").withColumn("component", F.coalesce("component", "id"))
-            .join(led, ["bucket", "id"], "left").withColumn("led", F.col("led") | F.coalesce("now", F.lit(False))).drop("now")
-        )
+        if links is None or not found.isEmpty():
+            links = found if links is None else links.unionByName(found)
+            components = staged(connected_components(links), "near-components")
+            named = components.withColumnRenamed("node", "id")
+            members = members.drop("component").join(named, "id", "left").withColumn("component", F.coalesce("component", "id"))
+        if step:
+            led = leaders.select("bucket", F.col("leader").alias("id"), F.lit(True).alias("now"))
+            members = members.join(led, ["bucket", "id"], "left").withColumn("led", F.col("led") | F.coalesce("now", F.lit(False))).drop("now")
+            parts *= 8
         several = members.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high")).filter("low < high").select("bucket")
         members = staged(members.join(several, "bucket"), "near-buckets")
         step += 1
