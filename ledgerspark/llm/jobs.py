@@ -45,7 +45,7 @@ def document_fingerprints(spark: SparkSession, source_dir: str) -> DataFrame:
     compared = winnowing.compare_with_edits(read_table(spark, source_dir, "documents"))
 
     def written(kept: str) -> Column:
-        return F.array_join(F.transform(winnowing.kept_hashes(kept), lambda h: F.hex(h)), " ")
+        return F.array_join(F.transform(kept, lambda h: F.hex(h.cast("long") + F.lit(1 << 31))), " ")
 
     return compared.select(
         "doc_id", "n_chars", F.sha2("edited", 256).alias("edited_sha256"), written("kept").alias("fingerprint"),

@@ -65,51 +65,50 @@ def likeness(a: Column, b: Column) -> Column:
     return F.when(total == 0, 1.0).otherwise(2.0 * F.size(F.array_intersect(a, b)) / total)
 
 
-def next_ids(ids: DataFrame, ranges: int = 256) -> DataFrame:
-    """The next greater id of each id; the smallest for the greatest. `ids`: doc_id, each once.
+def with_next(docs: DataFrame, columns: list[str], ranges: int | None = None) -> DataFrame:
+    """Add `next_<column>` of the row with the next greater doc_id; the last row takes the first one's.
 
-    Ids are cut into ranges by approximate quantiles. Within a range a window finds the next id,
-    and the last id of a range takes the first of the next range, from a table with a row per range.
+    Rows are cut into ranges of ids by approximate quantiles and sorted within each. The first row of
+    each range also visits the range before, where it follows the last row. Rows with equal ids follow
+    each other.
     """
-    cuts = ids.agg(F.percentile_approx("doc_id", [i / ranges for i in range(1, ranges)], 10 * ranges)).first()[0] or []
-    cuts = sorted(set(cuts))
+    ids = staged(docs.select("doc_id"), "ordered-ids")
+    ranges = ranges or 2 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    cuts = sorted(set(ids.agg(F.percentile_approx("doc_id", [i / ranges for i in range(1, ranges)], 10 * ranges)).first()[0] or []))
     place = F.lit(0)
     if cuts:
-        place = F.size(F.filter(F.array(*[F.lit(c) for c in cuts]), lambda c: c <= F.col("doc_id")))
-    ranged = ids.withColumn("_range", F.coalesce(place, F.lit(-1)))
-    firsts = ranged.groupBy("_range").agg(F.min("doc_id").alias("_first"))
-    order = Window.orderBy("_range")
-    wrapped = F.coalesce(F.lead("_first").over(order), F.min("_first").over(order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)))
-    firsts = firsts.select("_range", wrapped.alias("_next_first"))
-    following = F.lead("doc_id").over(Window.partitionBy("_range").orderBy("doc_id"))
-    return (
-        ranged.withColumn("next_id", following).join(firsts, "_range")
-        .withColumn("next_id", F.coalesce("next_id", "_next_first")).drop("_range", "_next_first")
-    )
+        place = F.coalesce(F.size(F.filter(F.array(*[F.lit(c) for c in cuts]), lambda c: c <= F.col("doc_id"))), F.lit(0))
+    # One row per range: the range that its first row visits.
+    firsts = sorted((r[0], r[1]) for r in ids.groupBy(place.alias("range")).agg(F.min(F.struct(F.col("doc_id").isNotNull(), "doc_id"))["doc_id"]).collect())
+    before = {first: firsts[i - 1][0] for i, (_, first) in enumerate(firsts)}
+    visited = F.lit(before.pop(None, None)).cast("int")
+    if before:
+        visited = F.when(F.col("doc_id").isNull(), visited).otherwise(F.get(F.map_values(F.map_filter(F.create_map(*[F.lit(x) for pair in before.items() for x in pair]), lambda k, _: k == F.col("doc_id"))), F.lit(0)))
+    visits = F.when(visited.isNotNull(), F.array(F.struct(visited.alias("range"), F.lit(True).alias("guest")))).otherwise(F.array())
+    home = F.array(F.struct(place.alias("range"), F.lit(False).alias("guest")))
+    placed = docs.withColumn("_at", F.explode(F.concat(home, visits)))
+    order = Window.partitionBy("_at.range").orderBy("_at.guest", "doc_id")
+    following = {f"next_{c}": F.lead(c).over(order) for c in columns}
+    return placed.withColumns(following).filter("NOT _at.guest").drop("_at")
 
 
 def compare_with_edits(docs: DataFrame) -> DataFrame:
     """Fingerprints of each text and of an edited one, with their likeness. `docs`: doc_id, text.
 
     The edited text has its last half replaced by the beginning of the next document (the first one
-    after the last). Only first halves and fingerprints move between tasks. Of rows with the same
-    doc_id, one serves as the next document.
+    after the last). `kept` and `edited_kept` are hashes of 32 bits, in text order.
     """
-    docs = docs.select("doc_id", text_or_empty("text").alias("text")).withColumn("n_chars", F.length("text").cast("long"))
+    docs = docs.select("doc_id", text_or_empty("text").alias("text"))
+    marked = winnow(docs, "text", "kept").withColumn("kept", _narrow("kept"))
+    edited = with_next(marked, ["text", "kept"]).withColumn("n_chars", F.length("text").cast("long"))
     half = F.floor(F.col("n_chars") / 2).cast("int")
-    ids = staged(docs.groupBy("doc_id").agg(F.max(half).alias("half"), F.count("*").alias("n_rows")), "fingerprint-ids")
-    order = next_ids(ids).select(F.col("next_id").alias("_follower"), F.col("doc_id").alias("_id"), F.col("half").alias("_half"))
-    marked = winnow(docs, "text", "kept")
-    heads = marked.join(order, F.col("doc_id").eqNullSafe(F.col("_follower")))
-    heads = heads.select("_id", F.expr("substring(text, 1, _half)").alias("_head"), kept_hashes("kept").alias("_next_kept"))
-    if not ids.filter("n_rows > 1").isEmpty():
-        heads = heads.dropDuplicates(["_id"])
-    own = marked.select("doc_id", "n_chars", F.substring("text", F.lit(1), (F.col("n_chars") - half).cast("int")).alias("_start"), "kept")
-    edited = own.join(heads, F.col("doc_id").eqNullSafe(F.col("_id")))
-    edited = edited.withColumn("edited", F.concat("_start", F.substring("_head", F.lit(1), half)))
-    edited = winnow(edited.drop("_start", "_head", "_id"), "edited", "edited_kept")
-    edited = edited.withColumns({"_own": kept_hashes("kept"), "_edited": kept_hashes("edited_kept")})
-    return edited.select(
-        "doc_id", "n_chars", "edited", "kept", "edited_kept",
-        likeness(F.col("_own"), F.col("_edited")).alias("near_edited"), likeness(F.col("_own"), F.col("_next_kept")).alias("near_next"),
-    )
+    start = F.substring("text", F.lit(1), (F.col("n_chars") - half).cast("int"))
+    edited = edited.withColumn("edited", F.concat(start, F.substring("next_text", F.lit(1), half))).drop("text", "next_text")
+    edited = winnow(edited, "edited", "edited_kept").withColumn("edited_kept", _narrow("edited_kept"))
+    near = {"near_edited": likeness(F.col("kept"), F.col("edited_kept")), "near_next": likeness(F.col("kept"), F.col("next_kept"))}
+    return edited.withColumns(near).select("doc_id", "n_chars", "edited", "kept", "edited_kept", *near)
+
+
+def _narrow(values: str) -> Column:
+    """Hashes of kept values as signed 32-bit numbers."""
+    return F.transform(kept_hashes(values), lambda h: (h - F.lit(1 << 31)).cast("int"))

@@ -14,7 +14,7 @@ from ledgerspark.llm import bpe, jobs
 from ledgerspark.llm.boilerplate import ARTICLE, OPEN, SITE, extract_main_text, page_blocks
 from ledgerspark.llm.outliers import judge_texts
 from ledgerspark.llm.text_stats import text_counts
-from ledgerspark.llm.winnowing import PIECE_PATTERN, compare_with_edits, kept_hashes, kept_positions, next_ids, winnow
+from ledgerspark.llm.winnowing import PIECE_PATTERN, compare_with_edits, kept_hashes, kept_positions, winnow, with_next
 
 ODD_TEXTS = [
     None, "", " ", "  \n\n \t x", "I'll don't 'S", "naïve café 日本語テキスト ٣٤ ½ 🙂🙂", "a" * 3000, "ab" * 500 + "!" * 77, "  x\r\n",
@@ -77,7 +77,8 @@ def test_winnowing_keeps_the_rightmost_minimum_of_each_window(spark):
 
 def test_next_ids_wrap_around(spark):
     ids = random.Random(1).sample(range(10**6), 500)
-    found = {r["doc_id"]: r["next_id"] for r in next_ids(spark.createDataFrame([(i,) for i in ids], "doc_id long").repartition(7), 16).collect()}
+    df = spark.createDataFrame([(i, f"text {i}") for i in ids], "doc_id long, text string").repartition(7)
+    found = {r["doc_id"]: int(r["next_text"].split()[1]) for r in with_next(df, ["text"], 16).collect()}
     ids.sort()
     assert found == dict(zip(ids, ids[1:] + ids[:1], strict=True))
 
@@ -85,7 +86,7 @@ def test_next_ids_wrap_around(spark):
 def test_edits_take_the_beginning_of_the_next_document(spark):
     docs = [(1, "abcdef"), (5, "12"), (3, None), (7, "é" * 9), (7, "é" * 9)]
     rows = compare_with_edits(spark.createDataFrame(docs, "doc_id long, text string")).collect()
-    assert sorted((r["doc_id"], r["edited"]) for r in rows) == [(1, "abc"), (3, ""), (5, "1é"), (7, "éééééabcd"), (7, "éééééabcd")]
+    assert sorted((r["doc_id"], r["edited"]) for r in rows) == [(1, "abc"), (3, ""), (5, "1é"), (7, "éééééabcd"), (7, "ééééééééé")]
     single = compare_with_edits(spark.createDataFrame([(4, "wxyz")], "doc_id long, text string")).first()
     assert (single["edited"], single["near_next"]) == ("wxwx", 1.0)
     assert compare_with_edits(spark.createDataFrame([], "doc_id long, text string")).count() == 0
