@@ -6,8 +6,10 @@
    bucket. Two documents of similarity 0.75 share none with a probability of 5 in a million.
 3. The MinHash values also fold into an odd sketch, a bitmap that flips one bit per value. The bits
    in which two sketches differ tell how many values do, most precisely for similar documents; a
-   candidate far below the threshold goes no further.
-4. The others are compared on their full sets.
+   candidate far below the threshold goes no further than the bucket in which it was found.
+4. The others are compared on their full sets. Documents that share their largest bucket form blocks,
+   and the pairs between two blocks are compared together, so that a set travels once per pair of
+   blocks and not once per pair of documents.
 
 Within a bucket, documents are compared with leaders in place of all with all. First each takes its most
 similar leader; what this links needs no more comparisons. Buckets that still hold several
@@ -21,17 +23,23 @@ its component.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BinaryType, BooleanType, DoubleType, LongType, StructField, StructType
+from pyspark.sql.types import ArrayType, BinaryType, LongType, StructField, StructType
 
 from .common import staged, text_or_empty
 from .components import connected_components
 from .rolling import RangeHashes, mixed
 
 BANDS, ROWS, SKETCH_BITS = 32, 4, 512
+#: By how much a sketch may understate a similarity: over four standard errors of its estimate.
+SKETCH_MARGIN = 0.2
+#: Shingles of a block of sets, which bounds the memory of a comparison.
+_BLOCK = 1 << 19
 _SPACE = np.zeros(256, bool)
 _SPACE[[9, 10, 11, 12, 13, 32]] = True
 _LOWER = np.arange(256, dtype=np.uint8)
@@ -39,7 +47,7 @@ _LOWER[65:91] += 32
 _FACTORS = mixed(np.arange(1, BANDS * ROWS + 1, dtype=np.uint64) * np.uint64(0xA0761D6478BD642F)) | np.uint64(1)
 _SIGNATURE = StructType([
     StructField("n_shingles", LongType()), StructField("set_a", LongType()), StructField("set_b", LongType()),
-    StructField("bands", ArrayType(LongType())), StructField("sketch", BinaryType()),
+    StructField("bands", ArrayType(LongType())), StructField("sketch", ArrayType(LongType())),
 ])
 
 
@@ -88,9 +96,9 @@ def _min_hashes(shingles: np.ndarray) -> np.ndarray:
     return mixed(least)
 
 
-def _signature(shingles: np.ndarray) -> tuple[int, int, int, np.ndarray, bytes]:
+def _signature(shingles: np.ndarray) -> tuple[int, int, int, np.ndarray, np.ndarray]:
     if not len(shingles):
-        return 0, 0, 0, np.zeros(0, np.int64), b""
+        return 0, 0, 0, np.zeros(0, np.int64), np.zeros(0, np.int64)
     values = _min_hashes(shingles)
     band = np.zeros(BANDS, np.uint64)
     for row in values.reshape(BANDS, ROWS).T:
@@ -99,16 +107,19 @@ def _signature(shingles: np.ndarray) -> tuple[int, int, int, np.ndarray, bytes]:
     places = mixed(values + np.arange(len(values), dtype=np.uint64)) % np.uint64(SKETCH_BITS)
     odd = np.bincount(places.astype(np.int64), minlength=SKETCH_BITS) & 1
     sums = np.array([shingles.sum(dtype=np.uint64), mixed(shingles).sum(dtype=np.uint64)]).view(np.int64)
-    return len(shingles), int(sums[0]), int(sums[1]), band.view(np.int64), np.packbits(odd.astype(np.uint8)).tobytes()
+    return len(shingles), int(sums[0]), int(sums[1]), band.view(np.int64), np.packbits(odd.astype(np.uint8)).view(np.int64)
+
+
+def _lists(arrays: tuple[np.ndarray, ...]) -> pa.Array:
+    offsets = np.cumsum([0, *map(len, arrays)]).astype(np.int32)
+    return pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate([np.zeros(0, np.int64), *arrays])))
 
 
 @F.arrow_udf(_SIGNATURE)
 def _signatures(texts: pa.Array) -> pa.Array:
     n, a, b, bands, sketches = zip(*map(_signature, shingle_sets(texts.to_pylist())), strict=True) if len(texts) else ((),) * 5
-    offsets = np.cumsum([0, *map(len, bands)]).astype(np.int32)
-    lists = pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate(bands) if bands else np.zeros(0, np.int64)))
     ints = [pa.array(x, pa.int64()) for x in (n, a, b)]
-    return pa.StructArray.from_arrays([*ints, lists, pa.array(sketches, pa.binary())], ["n_shingles", "set_a", "set_b", "bands", "sketch"])
+    return pa.StructArray.from_arrays([*ints, _lists(bands), _lists(sketches)], _SIGNATURE.names)
 
 
 @F.arrow_udf(BinaryType())
@@ -116,25 +127,46 @@ def _packed_sets(texts: pa.Array) -> pa.Array:
     return pa.array([s.tobytes() for s in shingle_sets(texts.to_pylist())], pa.binary())
 
 
-@F.arrow_udf(DoubleType())
-def _estimate(a: pa.Array, b: pa.Array) -> pa.Array:
-    """Similarity from the differing bits of two odd sketches."""
-    x, y = (np.frombuffer(b"".join(s.to_pylist()), np.uint8).reshape(len(s), -1) for s in (a, b))
-    differ = np.bitwise_count(x ^ y).sum(1, dtype=np.int64)
-    values = -SKETCH_BITS / 2 * np.log(np.maximum(1 - 2 * differ / SKETCH_BITS, 1e-3))
-    return pa.array(1 - values / (2 * BANDS * ROWS))
-
-
-@F.arrow_udf(BooleanType())
-def _linked(a: pa.Array, b: pa.Array, percent: pa.Array) -> pa.Array:
-    """Whether two full sets reach the similarity."""
-    out = []
-    for x, y, p in zip(a.to_pylist(), b.to_pylist(), percent.to_pylist(), strict=True):
-        x, y = np.frombuffer(x, np.uint64), np.frombuffer(y, np.uint64)
-        at = np.searchsorted(x, y)
-        common = int((x[np.minimum(at, len(x) - 1)] == y).sum())
-        out.append(100 * common >= p * (len(x) + len(y) - common))
-    return pa.array(out)
+def _differing_bits(a: str, b: str) -> Column:
+    """Number of bits in which two odd sketches differ."""
+    words = [F.bit_count(F.get(a, F.lit(i)).bitwiseXOR(F.get(b, F.lit(i)))) for i in range(SKETCH_BITS // 64)]
+    return sum(words[1:], words[0])
+
+
+def most_differing_bits(similarity: float) -> float:
+    """Expected number of bits in which the odd sketches of two sets of this similarity differ."""
+    changed = 2 * BANDS * ROWS * (1 - similarity)
+    return SKETCH_BITS / 2 * (1 - np.exp(-2 * changed / SKETCH_BITS))
+
+
+def _compare_blocks(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
+    """Pairs whose full sets reach the similarity. The sets of two blocks come before their pairs."""
+    blocks, sets = None, {}
+    for batch in batches:
+        found = []
+        columns = [batch.column(i) for i in range(5)]
+        ids, others = columns[2].to_pylist(), columns[3].to_pylist()
+        for i, key in enumerate(zip(columns[0].to_pylist(), columns[1].to_pylist(), strict=True)):
+            if key != blocks:
+                blocks, sets = key, {}
+            if others[i] is None:
+                sets[ids[i]] = np.frombuffer(columns[4][i].as_py(), np.uint64)
+                continue
+            x, y = sets[ids[i]], sets[others[i]]
+            at = x.searchsorted(y)
+            at[at == len(x)] = 0
+            common = np.count_nonzero(x[at] == y)
+            if 100 * common >= percent * (len(x) + len(y) - common):
+                found.append((ids[i], others[i]))
+        a, b = zip(*found, strict=True) if found else ((), ())
+        yield pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64())], ["a", "b"])
+
+
+def _blocks(members: DataFrame) -> DataFrame:
+    """id, block: documents with the same largest bucket, in parts of bounded size. `members`: id, n_shingles, bucket, n."""
+    homes = members.groupBy("id", "n_shingles").agg(F.max(F.struct("n", "bucket"))["bucket"].alias("home"))
+    parts = homes.groupBy("home").agg(F.ceil(F.sum("n_shingles") / _BLOCK).alias("parts"))
+    return homes.join(parts, "home").select("id", F.xxhash64("home", F.pmod(F.xxhash64("id"), "parts")).alias("block"))
 
 
 def _leaders(members: DataFrame, led: int, parts: int) -> DataFrame:
@@ -151,37 +183,42 @@ def link_similar(signatures: DataFrame, docs: DataFrame, percent: int = 75, part
     `signatures`: id, n_shingles, bands, sketch of distinct sets; `docs`: doc_id, text, whose full sets confirm.
     """
     members = signatures.select("id", "n_shingles", F.explode("bands").alias("bucket"))
-    shared = members.groupBy("bucket").agg(F.count("*").alias("n")).filter("n > 1").select("bucket")
+    shared = members.groupBy("bucket").agg(F.count("*").alias("n")).filter("n > 1")
     members = staged(members.join(shared, "bucket"), "near-buckets")
-    involved = members.select(F.col("id").alias("doc_id")).distinct()
-    sets = docs.join(involved, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    blocks = staged(_blocks(members), "near-blocks")
+    sets = docs.join(blocks.select(F.col("id").alias("doc_id")), "doc_id", "left_semi").dropDuplicates(["doc_id"])
     sets = staged(sets.select(F.col("doc_id").alias("id"), _packed_sets(text_or_empty("text")).alias("shingles")), "near-sets")
-    sketches = signatures.select("id", "sketch").join(involved.withColumnRenamed("doc_id", "id"), "id", "left_semi")
-    sketches = staged(sketches, "near-sketches")
-
-    def side(table: DataFrame, suffix: str) -> DataFrame:
-        return table.select(*[F.col(c).alias(c + suffix) for c in table.columns])
+    members = staged(members.drop("n").join(signatures.select("id", "sketch"), "id"), "near-members")
 
     def confirmed(pairs: DataFrame) -> DataFrame:
-        both = pairs.join(side(sets, "_a"), F.col("a") == F.col("id_a")).join(side(sets, "_b"), F.col("b") == F.col("id_b"))
-        return both.filter(_linked("shingles_a", "shingles_b", F.lit(percent))).select("a", "b")
-
+        for side in "ab":
+            pairs = pairs.join(blocks.select(F.col("id").alias(side), F.col("block").alias(f"block_{side}")), side)
+        pairs = staged(pairs, "near-candidates")
+        between = ["block_a", "block_b"]
+        needed = pairs.select(*between, F.explode(F.array("a", "b")).alias("id")).distinct().join(sets, "id")
+        needed = needed.select(*between, "id", F.lit(None).cast("long").alias("other"), "shingles")
+        rows = needed.union(pairs.select(*between, "a", "b", F.lit(None).cast("binary")))
+        rows = rows.repartition(*between).sortWithinPartitions(*between, F.col("other").isNotNull())
+        return rows.mapInArrow(lambda batches: _compare_blocks(batches, percent), "a long, b long")
+
+    furthest = most_differing_bits(percent / 100 - SKETCH_MARGIN)
     links, components, step = None, None, 0
     members = members.withColumns({"component": F.col("id"), "led": F.lit(False)})
     while True:
         leaders = staged(_leaders(members, step, parts), "near-leaders")
         if leaders.isEmpty():
             break
-        heads = members.select("bucket", F.col("id").alias("leader"), F.col("component").alias("leader_component"), F.col("n_shingles").alias("leader_size"))
+        heads = members.select(
+            "bucket", *[F.col(c).alias(f"leader{e}") for c, e in (("id", ""), ("component", "_component"), ("n_shingles", "_size"), ("sketch", "_sketch"))]
+        )
         pairs = members.join(heads.join(leaders, ["bucket", "leader"]), "bucket").filter("component != leader_component")
         # The smaller set must make up the share of the larger one.
         pairs = pairs.filter(100 * F.least("n_shingles", "leader_size") >= percent * F.greatest("n_shingles", "leader_size"))
-        pairs = pairs.select(F.greatest("id", "leader").alias("a"), F.least("id", "leader").alias("b")).distinct()
-        pairs = pairs.join(side(sketches, "_a"), F.col("a") == F.col("id_a")).join(side(sketches, "_b"), F.col("b") == F.col("id_b"))
-        near = pairs.withColumn("estimate", _estimate("sketch_a", "sketch_b")).filter(F.col("estimate") >= percent / 100 - 0.3)
+        pairs = pairs.withColumn("differing", _differing_bits("sketch", "leader_sketch")).filter(F.col("differing") <= furthest)
+        near = pairs.select(F.greatest("id", "leader").alias("a"), F.least("id", "leader").alias("b"), "differing")
         if step == 0:
-            near = near.groupBy("a").agg(F.max_by("b", F.struct("estimate", "b")).alias("b"))
-        found = staged(confirmed(near.select("a", "b")), "near-links")
+            near = near.groupBy("a").agg(F.min(F.struct("differing", "b"))["b"].alias("b"))
+        found = staged(confirmed(near.select("a", "b").distinct()), "near-links")
         if links is None or not found.isEmpty():
             links = found if links is None else links.unionByName(found)
             components = staged(connected_components(links), "near-components")
