@@ -9,6 +9,7 @@ merge is idempotent, so a batch replayed after a failure changes nothing.
 
 from __future__ import annotations
 
+import time
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,12 +26,14 @@ from ..sources.history import replace_groups, upsert_partitions
 LEDGER_PATH_BUCKETS = 16
 
 
-def landing_files(source_path: str) -> tuple[str, str]:
-    """(folder, file glob) of a feed: a landing folder of `*.parquet` files, or `folder/name.parquet`."""
+def landing_files(source_path: str) -> str:
+    """Path pattern of a feed: a single Parquet file or a folder of them.
+
+    The file source takes a plain path for a folder but lists what a pattern matches, be it a
+    file or a folder, so the first letter of the name stands in brackets.
+    """
     folder, _, name = source_path.rstrip("/").rpartition("/")
-    if name.endswith(".parquet") and "*" not in name:
-        return folder, name
-    return source_path, "*.parquet"
+    return f"{folder}/[{name[0]}]{name[1:]}" if name[0].isalnum() else source_path
 
 
 def run_stream(
@@ -42,12 +45,11 @@ def run_stream(
     max_files_per_trigger: int | None = None,
 ) -> None:
     """Process every landed file not seen before, then stop (an incremental trigger)."""
-    folder, pattern = landing_files(source_path)
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", pattern)
+    reader = spark.readStream.schema(schema).option("pathGlobFilter", "*.parquet")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     query = (
-        reader.parquet(folder)
+        reader.parquet(landing_files(source_path))
         .writeStream.foreachBatch(merge_batch)
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
@@ -61,7 +63,7 @@ def run_stream(
 
 def fx_history_updates(batch: DataFrame) -> DataFrame:
     """Parsed winners of one batch, with the fetch time that orders them against stored rows."""
-    ok = fx_plan.unique_payloads(batch).filter(F.col("ok") & F.col("body").isNotNull())
+    ok = fx_plan.unique_payloads(batch.filter("ok"))
     winners = fx_plan.latest_per_key(
         ok.select("currency_code", "requested_day", "fetched_at", "request_id", "body"),
         ["currency_code", "requested_day"],
@@ -100,15 +102,18 @@ def stream_trade_ingest(
     spark: SparkSession, source_path: str, table: str, status_table: str, checkpoint: str, max_files: int | None = None
 ) -> None:
     """Merge landed trade responses: a status row per request, and per window the records of
-    its latest successful response (a later response replaces the window's records)."""
+    its latest successful response (a later response replaces the window's records).
+
+    A window whose latest response is empty is stored as one row without a record number, which
+    keeps older records out; `read_trade_history` leaves it out."""
     schema = spark.read.parquet(source_path).schema
 
     def merge(batch: DataFrame, _epoch: int) -> None:
         status = trade_plan.trade_fetch_status(batch)
         upsert_partitions(status, status_table, ["request_id"], ["request_id"], ["direction"])
         winners = trade_plan.winning_payloads(batch)
-        records = trade_plan.explode_records(winners).join(
-            winners.select(*trade_plan.WINDOW, "fetched_at"), trade_plan.WINDOW
+        records = winners.select(*trade_plan.WINDOW, "fetched_at", "request_id").join(
+            trade_plan.explode_records(winners), [*trade_plan.WINDOW, "request_id"], "left"
         )
         records = records.withColumn("window_year", F.substring("start_month", 1, 4).cast("int"))
         replace_groups(
@@ -123,7 +128,7 @@ def stream_trade_ingest(
 
 
 def read_trade_history(spark: SparkSession, table: str) -> DataFrame:
-    return spark.read.parquet(table).select(*trade_plan.HISTORY_COLUMNS)
+    return spark.read.parquet(table).filter("record_no IS NOT NULL").select(*trade_plan.HISTORY_COLUMNS)
 
 
 # --- weather ---------------------------------------------------------------------------
@@ -158,13 +163,15 @@ def stream_ledger_ingest(
     """Turn newly landed workbooks into ledger rows; a workbook landed again replaces its rows.
 
     All rows of one workbook arrive in one batch. The ledger is partitioned by a hash bucket
-    of the workbook path, so replacing a workbook rewrites one bucket.
+    of the workbook path, so replacing a workbook rewrites one bucket. Rows carry the time of
+    their batch, which also orders batches of different checkpoints. A workbook without ledger
+    rows is stored as one row without a sheet, which `read_ledger_history` leaves out.
     """
     schema = spark.read.parquet(source_path).schema
 
-    def merge(batch: DataFrame, epoch: int) -> None:
-        rows = ledger_plan.load_ledger(batch)
-        rows = rows.withColumn("landed_batch", F.lit(epoch).cast("bigint")).withColumn(
+    def merge(batch: DataFrame, _epoch: int) -> None:
+        rows = batch.select("path").distinct().join(ledger_plan.load_ledger(batch), "path", "left")
+        rows = rows.withColumn("landed_batch", F.lit(time.time_ns()).cast("bigint")).withColumn(
             "path_bucket", F.pmod(F.xxhash64("path"), F.lit(LEDGER_PATH_BUCKETS)).cast("int")
         )
         replace_groups(rows, table, ["path"], ["landed_batch"], ["path_bucket"])
@@ -173,7 +180,7 @@ def stream_ledger_ingest(
 
 
 def read_ledger_history(spark: SparkSession, table: str) -> DataFrame:
-    return spark.read.parquet(table).select(*ledger_plan.LEDGER_COLUMNS)
+    return spark.read.parquet(table).filter("sheet IS NOT NULL").select(*ledger_plan.LEDGER_COLUMNS)
 
 
 # --- windowed rollups ------------------------------------------------------------------
