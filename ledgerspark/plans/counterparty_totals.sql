@@ -38,7 +38,7 @@ ledger AS (
     FROM ledger_typed
     WHERE planned_amount IS NOT NULL OR actual_amount IS NOT NULL
 )
-SELECT upper(trim(counterparty)) AS name, count(*) AS n_entries, count(DISTINCT path) AS n_workbooks,
+SELECT upper(regexp_replace(counterparty, '^[\s\pZ]+|[\s\pZ]+$', '', 'g')) AS name, count(*) AS n_entries, count(DISTINCT path) AS n_workbooks,
        sum(actual_amount) AS actual_total, sum(planned_amount) AS planned_total
-FROM ledger WHERE counterparty IS NOT NULL AND trim(counterparty) <> ''
-GROUP BY upper(trim(counterparty))
+FROM ledger WHERE counterparty IS NOT NULL AND regexp_replace(counterparty, '^[\s\pZ]+|[\s\pZ]+$', '', 'g') <> ''
+GROUP BY upper(regexp_replace(counterparty, '^[\s\pZ]+|[\s\pZ]+$', '', 'g'))

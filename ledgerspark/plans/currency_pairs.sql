@@ -5,7 +5,7 @@ fx_winner AS (
     SELECT * FROM (
         SELECT *, row_number() OVER (PARTITION BY currency_code, requested_day
                                      ORDER BY fetched_at DESC, request_id DESC) AS rn
-        FROM fx_unique WHERE ok AND body IS NOT NULL
+        FROM fx_unique WHERE ok
     ) WHERE rn = 1
 ),
 fx_history AS (

@@ -86,11 +86,12 @@ def parse_quotes(payloads: DataFrame) -> DataFrame:
 def refresh_fx_history(payloads: DataFrame) -> DataFrame:
     """One typed row per (currency, requested day) from its latest successful payload.
 
-    Ties on fetch time go to the larger request id; a rerun gives the same table.
+    Ties on fetch time go to the larger request id; a rerun gives the same table. A successful
+    payload without a body counts: its row has no rates.
     """
     # Copies of a landed row are identical, so filtering before de-duplicating is the same
     # and lets the filter reach the scan.
-    ok = unique_payloads(payloads.filter(F.col("ok") & F.col("body").isNotNull()))
+    ok = unique_payloads(payloads.filter("ok"))
     winners = latest_per_key(
         ok.select("currency_code", "requested_day", "fetched_at", "request_id", "body"),
         ["currency_code", "requested_day"],
@@ -116,9 +117,12 @@ def fx_fetch_status(payloads: DataFrame) -> DataFrame:
 def missing_fx_requests(history: DataFrame, start: dt.date, end: dt.date, step_days: int = 1) -> DataFrame:
     """(currency, day) pairs of the request spine that the history does not hold yet.
 
-    The spine is every step-th day of [start, end) for each currency code in the history.
+    The spine is every step-th day of [start, end) for each code of `CURRENCY_SYMBOLS`, so a
+    currency never fetched is missing on all of its days.
     """
-    codes = history.select("currency_code").distinct()
+    code_type = history.schema["currency_code"].dataType
+    codes = F.explode(F.array(*[F.lit(c).cast(code_type) for c in CURRENCY_SYMBOLS]))
+    codes = history.sparkSession.range(1).select(codes.alias("currency_code"))
     spine = date_spine(codes, start, end, step_days, name="requested_day")
     return spine.join(history.select("currency_code", "requested_day"), ["currency_code", "requested_day"], "left_anti")
 
@@ -161,12 +165,13 @@ def currency_pairs(history: DataFrame) -> DataFrame:
     )
 
 
+def _rate_columns(symbols) -> list[Column]:
+    return [F.max(F.when(F.col("symbol") == s, F.col("sell_rate"))).alias(f"fx_{s.lower()}") for s in sorted(symbols)]
+
+
 def rate_pivot(history: DataFrame, symbols=tuple(CURRENCY_SYMBOLS.values()), day_col: str = "requested_day") -> DataFrame:
     """One row per day with `fx_<symbol>` sell-rate columns; one pass, no per-currency joins."""
-    syms = sorted(symbols)
-    return history.groupBy(day_col).agg(
-        *[F.max(F.when(F.col("symbol") == s, F.col("sell_rate"))).alias(f"fx_{s.lower()}") for s in syms]
-    )
+    return history.groupBy(day_col).agg(*_rate_columns(symbols))
 
 
 def fx_monthly_stats(history: DataFrame) -> DataFrame:
@@ -186,16 +191,13 @@ def attach_rates(
 ) -> DataFrame:
     """Each ledger row's lookup-day sell rates, one column per symbol; amounts are not converted.
 
-    With `how='inner'` rows whose day lacks any of the symbols are dropped.
+    With `how='inner'` rows are dropped whose day the history does not hold for every symbol; a
+    held day without a rate keeps its rows.
     """
-    rates = rate_pivot(history.filter(F.col("symbol").isin(*symbols)), symbols).withColumnRenamed(
-        "requested_day", "lookup_day"
-    )
-    cols = [f"fx_{s.lower()}" for s in symbols]
+    held = F.size(F.collect_set("symbol")).alias("_held")
+    rates = history.filter(F.col("symbol").isin(*symbols)).groupBy(F.col("requested_day").alias("lookup_day"))
+    rates = rates.agg(held, *_rate_columns(symbols))
     out = ledger.withColumn("lookup_day", F.coalesce("actual_date", "period")).join(rates, "lookup_day", "left")
     if how == "inner":
-        cond = F.lit(True)
-        for c in cols:
-            cond = cond & F.col(c).isNotNull()
-        out = out.filter(cond)
-    return out
+        out = out.filter(F.col("_held") == len(set(symbols)))
+    return out.drop("_held")

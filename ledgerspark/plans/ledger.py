@@ -330,9 +330,10 @@ def monthly_income_expense(ledger: DataFrame, chart: DataFrame) -> DataFrame:
 
 def counterparty_totals(ledger: DataFrame) -> DataFrame:
     """Actual and planned totals and entry counts per counterparty name across workbooks."""
-    name = F.upper(F.trim("counterparty"))
+    # White space of any kind at the edges, no-break spaces too.
+    name = F.upper(F.regexp_replace("counterparty", r"^[\s\pZ]+|[\s\pZ]+$", ""))
     return (
-        ledger.filter(F.col("counterparty").isNotNull() & (F.trim("counterparty") != ""))
+        ledger.filter(name != "")
         .groupBy(name.alias("name"))
         .agg(
             F.count("*").alias("n_entries"),
