@@ -1,7 +1,7 @@
 """Order-dependent operators: latest or first row per key, fill-down, row numbering.
 
 None of them sends a whole key, file or sheet to one task when that can be avoided:
-`latest_per_key` and `first_per_key` are hash aggregates with map-side partial
+`latest_per_key` and `first_per_key` are aggregates (by sorting) with map-side partial
 aggregation, and `forward_fill` works in bounded blocks of rows.
 """
 

@@ -2,7 +2,7 @@
 
 A payload row is one request for (currency, day). Copies of a landed row share its
 request id. Only the winning payload per (currency, requested day) is parsed: the choice is
-a hash aggregate over small keys, and the XML decoding (`from_xml`) runs in the JVM.
+an aggregate per key, and the XML decoding (`from_xml`) runs in the JVM.
 """
 
 from __future__ import annotations
