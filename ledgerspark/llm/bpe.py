@@ -29,7 +29,7 @@ SPLIT_PATTERN = r"""'(?:s|t|re|ve|m|ll|d)| ?(?:\p{L}+|\p{N}+|[^\s\p{L}\p{N}]+)|\
 
 _NONE = np.int64(1) << np.int64(62)
 #: Pieces remembered between batches, characters handled at a time and tree nodes built at a time: they bound memory only.
-_REMEMBERED, _CHARACTERS, _NODES = 800_000, 4_000_000, 1 << 16
+_REMEMBERED, _CHARACTERS, _NODES = 400_000, 1_000_000, 1 << 16
 
 
 class BytePairEncoder:
