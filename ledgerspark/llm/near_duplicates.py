@@ -6,7 +6,9 @@
    bucket. Two documents of similarity 0.75 share none with a probability of 5 in a million.
 3. The MinHash values also fold into an odd sketch, a bitmap that flips one bit per value. The bits
    in which two sketches differ tell how many values do, most precisely for similar documents; a
-   candidate far below the threshold goes no further than the bucket in which it was found.
+   candidate far below the threshold goes no further than the bucket in which it was found. A second
+   bitmap folds the full set: no more bits can differ than the sets have differing shingles, which
+   rules out most candidates of up to some thousand shingles for certain.
 4. The others are compared on their full sets. Documents that share their largest bucket form blocks,
    and the pairs between two blocks are compared together, so that a set travels once per pair of
    blocks and not once per pair of documents.
@@ -35,7 +37,7 @@ from .common import staged, text_or_empty
 from .components import connected_components
 from .rolling import RangeHashes, mixed
 
-BANDS, ROWS, SKETCH_BITS = 32, 4, 512
+BANDS, ROWS, SKETCH_BITS, SET_BITS = 32, 4, 512, 1024
 #: By how much a sketch may understate a similarity: over four standard errors of its estimate.
 SKETCH_MARGIN = 0.2
 #: Shingles of a block of sets, which bounds the memory of a comparison.
@@ -96,6 +98,12 @@ def _min_hashes(shingles: np.ndarray) -> np.ndarray:
     return mixed(least)
 
 
+def _odd_bits(places: np.ndarray, size: int) -> np.ndarray:
+    """Bitmap of the places that occur an odd number of times, as 64-bit numbers."""
+    odd = np.bincount(places.astype(np.int64), minlength=size) & 1
+    return np.packbits(odd.astype(np.uint8)).view(np.int64)
+
+
 def _signature(shingles: np.ndarray) -> tuple[int, int, int, np.ndarray, np.ndarray]:
     if not len(shingles):
         return 0, 0, 0, np.zeros(0, np.int64), np.zeros(0, np.int64)
@@ -105,9 +113,9 @@ def _signature(shingles: np.ndarray) -> tuple[int, int, int, np.ndarray, np.ndar
         band = mixed(band * np.uint64(0x9E3779B97F4A7C15) + row)
     band += np.arange(BANDS, dtype=np.uint64)
     places = mixed(values + np.arange(len(values), dtype=np.uint64)) % np.uint64(SKETCH_BITS)
-    odd = np.bincount(places.astype(np.int64), minlength=SKETCH_BITS) & 1
+    sketch = np.concatenate([_odd_bits(places, SKETCH_BITS), _odd_bits(mixed(shingles) % np.uint64(SET_BITS), SET_BITS)])
     sums = np.array([shingles.sum(dtype=np.uint64), mixed(shingles).sum(dtype=np.uint64)]).view(np.int64)
-    return len(shingles), int(sums[0]), int(sums[1]), band.view(np.int64), np.packbits(odd.astype(np.uint8)).view(np.int64)
+    return len(shingles), int(sums[0]), int(sums[1]), band.view(np.int64), sketch
 
 
 def _lists(arrays: tuple[np.ndarray, ...]) -> pa.Array:
@@ -127,9 +135,9 @@ def _packed_sets(texts: pa.Array) -> pa.Array:
     return pa.array([s.tobytes() for s in shingle_sets(texts.to_pylist())], pa.binary())
 
 
-def _differing_bits(a: str, b: str) -> Column:
-    """Number of bits in which two odd sketches differ."""
-    words = [F.bit_count(F.get(a, F.lit(i)).bitwiseXOR(F.get(b, F.lit(i)))) for i in range(SKETCH_BITS // 64)]
+def _differing_bits(a: str, b: str, start: int, end: int) -> Column:
+    """Number of bits, of those from `start` to `end`, in which two odd sketches differ."""
+    words = [F.bit_count(F.get(a, F.lit(i)).bitwiseXOR(F.get(b, F.lit(i)))) for i in range(start // 64, end // 64)]
     return sum(words[1:], words[0])
 
 
@@ -214,7 +222,10 @@ def link_similar(signatures: DataFrame, docs: DataFrame, percent: int = 75, part
         pairs = members.join(heads.join(leaders, ["bucket", "leader"]), "bucket").filter("component != leader_component")
         # The smaller set must make up the share of the larger one.
         pairs = pairs.filter(100 * F.least("n_shingles", "leader_size") >= percent * F.greatest("n_shingles", "leader_size"))
-        pairs = pairs.withColumn("differing", _differing_bits("sketch", "leader_sketch")).filter(F.col("differing") <= furthest)
+        pairs = pairs.withColumn("differing", _differing_bits("sketch", "leader_sketch", 0, SKETCH_BITS)).filter(F.col("differing") <= furthest)
+        # Sets of this similarity have at most so many shingles that only one of them holds.
+        apart = _differing_bits("sketch", "leader_sketch", SKETCH_BITS, SKETCH_BITS + SET_BITS)
+        pairs = pairs.filter((100 + percent) * apart <= (100 - percent) * (F.col("n_shingles") + F.col("leader_size")))
         near = pairs.select(F.greatest("id", "leader").alias("a"), F.least("id", "leader").alias("b"), "differing")
         if step == 0:
             near = near.groupBy("a").agg(F.min(F.struct("differing", "b"))["b"].alias("b"))
