@@ -59,7 +59,7 @@ def shingle_sets(texts: list[str | None], width: int = 5) -> list[np.ndarray]:
     start = 0
     while start < len(texts):
         end, size, chunk = start, 0, []
-        while end < len(texts) and (not chunk or size < 1 << 21):
+        while end < len(texts) and (not chunk or size < 1 << 18):
             chunk.append((texts[end] or "").encode())
             size += len(chunk[-1]) + 1
             end += 1
