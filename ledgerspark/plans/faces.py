@@ -8,7 +8,7 @@ join: probe faces and enrolled faces are each cut into blocks of bounded size, e
 (probe block, gallery block) pair meets in one `cogroup` task, and numpy scores the block in
 one matrix operation. Only pairs within tolerance leave the task, so nothing of size
 probes x gallery is ever materialised, broadcast or collected. The approximate variant uses
-MLlib's random-projection LSH join instead.
+locality-sensitive hashing: faces that share a key of several random projections are compared.
 """
 
 from __future__ import annotations
@@ -17,18 +17,18 @@ import math
 
 import numpy as np
 import pandas as pd
-from pyspark.ml.feature import BucketedRandomProjectionLSH
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..functions import display_name, file_name, file_stem, match_score
+from ..functions import display_name, euclidean_distance, file_name, file_stem, match_score
 from ..operators import union_keep_first
 
 NAME_PARTS = ["suffix", "first_name", "middle_name", "last_name", "gen_suffix"]
 DEFAULT_TOLERANCE = 0.5
 # Largest number of faces per side of one scored block.
 BLOCK_FACES = 4096
+# Candidate pairs measured at a time, which bounds a task's memory where most of a block matches.
+MEASURED_PAIRS = 1 << 16
 
 CANDIDATE_TYPE = "array<struct<label:string,distance:double>>"
 MATCH_COLUMNS = [
@@ -114,6 +114,10 @@ def probe_faces(items: DataFrame) -> DataFrame:
     )
 
 
+def _distances(p: np.ndarray, g: np.ndarray, pi: np.ndarray, gi: np.ndarray) -> np.ndarray:
+    return np.sqrt(((p[pi] - g[gi]) ** 2).sum(axis=1))
+
+
 def _score_block(tolerance: float):
     def score(probes: pd.DataFrame, gallery: pd.DataFrame) -> pd.DataFrame:
         cols = ["item_id", "position", "gallery_item_id", "label", "distance"]
@@ -128,7 +132,8 @@ def _score_block(tolerance: float):
         gg = (g * g).sum(axis=1)[None, :]
         d2 = pp + gg - 2.0 * (p @ g.T)
         pi, gi = np.nonzero(d2 <= tolerance * tolerance + 1e-9 * (pp + gg) + 1e-12)
-        dist = np.sqrt(((p[pi] - g[gi]) ** 2).sum(axis=1))
+        slices = range(0, len(pi), MEASURED_PAIRS)
+        dist = np.concatenate([np.zeros(0), *(_distances(p, g, pi[i : i + MEASURED_PAIRS], gi[i : i + MEASURED_PAIRS]) for i in slices)])
         keep = dist <= tolerance
         pi, gi, dist = pi[keep], gi[keep], dist[keep]
         return pd.DataFrame(
@@ -181,29 +186,38 @@ def exact_pairs_within(probes: DataFrame, gallery: DataFrame, tolerance: float,
 
 
 def approx_pairs_within(
-    probes: DataFrame, gallery: DataFrame, tolerance: float, tables: int = 8, seed: int = 17
+    probes: DataFrame, gallery: DataFrame, tolerance: float, tables: int = 20, bits: int = 10, seed: int = 17
 ) -> DataFrame:
-    """Pairs within tolerance found by random-projection LSH; every pair returned is exact."""
-    dim_row = gallery.select(F.size("vector").alias("d")).first()
-    dim = dim_row["d"] if dim_row else 1
-    lsh = BucketedRandomProjectionLSH(
-        inputCol="v", outputCol="h", bucketLength=max(2.0 * tolerance / math.sqrt(max(dim, 1)), 1e-6),
-        numHashTables=tables, seed=seed,
-    )
-    pv = probes.filter(F.col("vector").isNotNull()).select(
-        "item_id", "position", array_to_vector("vector").alias("v")
-    )
-    gv = gallery.filter(F.col("vector").isNotNull()).select(
-        "gallery_item_id", "label", array_to_vector("vector").alias("v")
+    """Pairs within tolerance among those that share a hash key; every pair returned is exact.
+
+    Each of `tables` keys says on which side of `bits` random planes through the gallery's centre a
+    face lies. Close faces agree on some key almost surely, while unrelated ones agree on one of
+    1,024 by chance: about 2% of all pairs are compared. Only ids meet on the keys; the vectors
+    join the distinct pairs. An empty gallery has no pairs.
+    """
+    means = gallery.select(F.posexplode("vector").alias("i", "x")).groupBy("i").agg(F.avg("x").alias("x")).orderBy("i")
+    centre = np.array([r["x"] for r in means.collect()])
+    if not len(centre):
+        return exact_pairs_within(probes, gallery, tolerance)
+    planes = np.random.default_rng(seed).standard_normal((len(centre), tables * bits))
+
+    @F.pandas_udf("array<long>")
+    def keys(vectors: pd.Series) -> pd.Series:
+        sides = (np.array(vectors.tolist(), dtype=float).reshape(-1, len(centre)) - centre) @ planes > 0
+        packed = sides.reshape(-1, tables, bits) @ (1 << np.arange(bits)) + (np.arange(tables) << bits)
+        return pd.Series(list(packed))
+
+    p = probes.filter(F.col("vector").isNotNull()).select("item_id", "position", "vector")
+    g = gallery.filter(F.col("vector").isNotNull()).select("gallery_item_id", "label", F.col("vector").alias("enrolled"))
+    near = (
+        p.select("item_id", "position", F.explode(keys("vector")).alias("key"))
+        .join(g.select("gallery_item_id", F.explode(keys("enrolled")).alias("key")), "key")
+        .select("item_id", "position", "gallery_item_id")
+        .distinct()
     )
-    model = lsh.fit(gv)
-    joined = model.approxSimilarityJoin(pv, gv, tolerance, distCol="distance")
-    return joined.select(
-        F.col("datasetA.item_id").alias("item_id"),
-        F.col("datasetA.position").alias("position"),
-        F.col("datasetB.gallery_item_id").alias("gallery_item_id"),
-        F.col("datasetB.label").alias("label"),
-        "distance",
+    measured = near.join(p, ["item_id", "position"]).join(g, "gallery_item_id")
+    return measured.withColumn("distance", euclidean_distance("vector", "enrolled")).filter(F.col("distance") <= tolerance).select(
+        "item_id", "position", "gallery_item_id", "label", "distance"
     )
 
 

@@ -21,7 +21,7 @@ from ..functions import (
     to_long,
 )
 from ..operators import cell, plan_attainment, schedule_slip, split_income_expense
-from ..sources.cells import sheet_rows
+from ..sources.cells import require_sheet, sheet_rows
 
 LEDGER_SHEET = r"^Fluxo_de_Caixa[0-9]{4}$"
 LEDGER_SHEET_PREFIX = "Fluxo_de_Caixa"
@@ -150,7 +150,9 @@ def load_chart_of_accounts(cells: DataFrame) -> DataFrame:
     """Accounts, groups, categories and types of each workbook flattened into one hierarchy.
 
     Inner joins within the workbook: an account without its group, category or type vanishes.
+    A workbook without the sheet is an error, as all its ledger rows would vanish too.
     """
+    require_sheet(cells, "Plano_Contas")
     rows = sheet_rows(cells, sheet="Plano_Contas", first_row=3)
     accounts = rows.select(
         "path",
@@ -263,9 +265,17 @@ ENRICHED_COLUMNS = [
 ]
 
 
-def enrich_ledger(ledger: DataFrame, chart: DataFrame, companies: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+#: Columns of the company register that the BI table adds to those of the enriched ledger.
+COMPANY_DETAILS = ("legal_name", "trade_name", "sector_id", "sector_desc", "ddi", "ddd", "phone", "status")
+
+
+def enrich_ledger(
+    ledger: DataFrame, chart: DataFrame, companies: DataFrame, keep: tuple[str, ...] = (), company_details: tuple[str, ...] = ()
+) -> DataFrame:
     """Ledger rows with their account hierarchy, counterparty company and movement flags.
 
+    `keep` names further ledger columns and `company_details` further company columns.
+
     The chart join is inner (accounts missing from the chart vanish). Companies match on the
     lower-cased, untrimmed trade name within the same workbook; several matches multiply the
     row, and a null counterparty matches nothing. Both joins are equi-joins on the workbook
@@ -288,6 +298,7 @@ def enrich_ledger(ledger: DataFrame, chart: DataFrame, companies: DataFrame, kee
         "tax_id",
         "sector_name",
         "emails",
+        *company_details,
     ).filter(F.col("_name").isNotNull())
     joined = (
         ledger.join(chart_cols, ["path", "account_id"], "inner")
@@ -301,6 +312,7 @@ def enrich_ledger(ledger: DataFrame, chart: DataFrame, companies: DataFrame, kee
         *split_income_expense("type_id", "actual_amount"),
         *flags,
         *keep,
+        *company_details,
     )
 
 

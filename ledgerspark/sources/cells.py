@@ -50,7 +50,7 @@ def missing_sheet(cells: DataFrame, sheet: str) -> DataFrame:
 
 
 def require_sheet(cells: DataFrame, sheet: str) -> None:
-    """Raise if any workbook lacks the named sheet (runs one small job)."""
-    bad = [r["path"] for r in missing_sheet(cells, sheet).limit(20).collect()]
-    if bad:
-        raise ValueError(f"workbooks without sheet {sheet!r}: {bad}")
+    """Raise if any workbook lacks the named sheet; the error counts them and names one."""
+    bad = missing_sheet(cells, sheet).agg(F.count("*").alias("n"), F.min("path").alias("path")).first()
+    if bad["n"]:
+        raise ValueError(f"{bad['n']} workbooks without sheet {sheet!r}, such as {bad['path']!r}")

@@ -26,7 +26,7 @@ from ledgerspark.operators import (
     month_windows,
     upsert_latest,
 )
-from ledgerspark.plans import credit, faces, ledger, limits
+from ledgerspark.plans import credit, faces, ledger, limits, terms
 
 D = dt.date
 
@@ -272,3 +272,36 @@ def test_request_url_encodes_each_field(spark):
     assert url.b == "https://example.test/trade?filter=%7B%22from%22%3A%222024-01%22%2C%22months%22%3A3%7D"
     with pytest.raises(ValueError):
         request_url("{}/{}", "cur")
+
+
+def test_chart_of_accounts_rejects_a_workbook_without_its_sheet(spark):
+    rows = [("whole.xlsx", "Plano_Contas", 0, 3, ["1"]), ("part.xlsx", "Empresas", 1, 3, ["1"])]
+    cells = spark.createDataFrame(rows, "path string, sheet string, sheet_no int, row_no int, cells array<string>")
+    with pytest.raises(ValueError, match="Plano_Contas.*part.xlsx"):
+        ledger.load_chart_of_accounts(cells)
+
+
+def test_approximate_quartiles(spark):
+    rows = [(202301, "actual_amount", float(v)) for v in (1, 2, 3, 4, 5, 6, 7)] + [(202302, "slip_days", -2.0)]
+    out = limits.approx_quartiles(spark.createDataFrame(rows, "period_key long, measure string, value double")).orderBy("period_key")
+    assert [tuple(r) for r in out.collect()] == [
+        (202301, "actual_amount", 7, 2.0, 4.0, 6.0, 4.0, -4.0, 12.0),
+        (202302, "slip_days", 1, -2.0, -2.0, -2.0, 0.0, -2.0, -2.0),
+    ]
+
+
+def test_office_terms(spark):
+    """A made-up page: an era heading, a holder with two terms and one still in office."""
+    rows = [
+        ["1", "Ana", "", "15 de março de 1985 - 14 de março de 1989", "P1", "Xavier", "", "1984"],
+        ["1", "Ana", "", "15 de março de 1989 - 14 de março de 1993", "P2", "Xavier", "[a]", "1988"],
+        ["2", "Bia", "", "15 de março de 1993 - atualidade", "P1", "Yara", "", "1992"],
+    ]
+    body = "".join("<tr>" + "".join(f"<td>{c}</td>" for c in r) + "</tr>" for r in rows)
+    html = "<table><tr>" + "<th>x</th>" * 8 + "</tr><tr><td colspan=8>Era A</td></tr>" + body + "</table>"
+    pages = spark.createDataFrame([(1, "u", html)], "page_id long, url string, html string").withColumn("fetched_at", F.current_timestamp())
+    got = terms.load_office_terms(pages).orderBy("nr").collect()
+    assert [(r.nr, r.holder, r.era, r.start, r.end, r.parties, r.vices, r.elections, r.qt_terms, r.qt_parties) for r in got] == [
+        (1, "Ana", "Era A", dt.date(1985, 3, 15), dt.date(1993, 3, 14), "P1, P2", "Xavier", "1984, 1988", 2, 2),
+        (2, "Bia", "Era A", dt.date(1993, 3, 15), None, "P1", "Yara", "1992", 1, 1),
+    ]

@@ -198,6 +198,9 @@ def test_workbook_export_round_trips_every_row(spark):
     for part in out:
         decoded = list(decode_xlsx(bytes(part["content"])))
         assert decoded[0][3] == df.columns
+        sheet = zipfile.ZipFile(io.BytesIO(bytes(part["content"]))).read("xl/worksheets/sheet1.xml").decode()
+        # Year, day and amounts are written as such, so that a reader can sum and sort them.
+        assert f"<c><v>{part['year']}</v></c>" in sheet and f'<c t="d"><v>{part["year"]}-' in sheet
         body = [tuple(cells) for _, _, _, cells in decoded[1:]]
         assert len(body) == part["n_rows"]
         assert all(r[0] == part["household"] and int(r[5]) == part["year"] for r in body)
