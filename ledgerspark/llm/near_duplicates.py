@@ -71,7 +71,7 @@ def shingle_sets(texts: list[str | None], width: int = 5) -> list[np.ndarray]:
         ends = np.cumsum([len(c) + 1 for c in chunk])
         cuts = np.searchsorted(first, ends)
         runs = np.zeros(len(words), np.uint64)
-        for i in range(width):
+        for i in range(min(width, len(words))):
             runs[: len(words) - i] = mixed(runs[: len(words) - i] * np.uint64(0x9E3779B97F4A7C15) + words[i:])
         begin = 0
         for cut in cuts.tolist():
