@@ -1,9 +1,10 @@
 """Document fingerprints by winnowing, from Spark's own functions alone.
 
-A text is a sequence of pieces: its words, those of over eight characters cut every eight. Each run
-of `gram` pieces has a hash, and of every `window` neighbouring hashes the smallest is kept, the
-rightmost among equals, with its position. Two texts that share `gram + window - 1` pieces in a row
-therefore share a kept hash, wherever the run stands.
+A text is a sequence of pieces: its words, and of a word of over eight characters every eight
+neighbouring ones, from each position on. Text without spaces is such a word, so its pieces do not
+depend on where a passage starts. Each run of `gram` pieces has a hash, and of every `window`
+neighbouring hashes the smallest is kept, the rightmost among equals, with its position. Two texts
+that share `gram + window - 1` pieces in a row therefore share a kept hash, wherever the run stands.
 
 A kept value is one number: 32 bits of hash, then the position counted down from the top, so that
 the smallest number is the smallest hash furthest to the right.
@@ -19,14 +20,16 @@ from pyspark.sql import functions as F
 
 from .common import staged, text_or_empty
 
-PIECE_PATTERN = r"[^\x20\x09-\x0D]{1,8}"
+_CHARACTER = r"[^\x20\x09-\x0D]"
+#: The first group is a piece. A match takes one character, or all when the piece ends its word.
+PIECE_PATTERN = rf"(?=({_CHARACTER}{{1,8}})){_CHARACTER}(?:{_CHARACTER}{{0,7}}+(?!{_CHARACTER}))?"
 _POSITION_BITS = 31
 _LAST = (1 << _POSITION_BITS) - 1
 
 
 def winnow(docs: DataFrame, text: str, out: str, gram: int = 3, window: int = 8) -> DataFrame:
     """Add the kept values of a text column as an array column `out`; `window` is a power of two."""
-    pieces = F.regexp_extract_all(text_or_empty(text), F.lit(PIECE_PATTERN), F.lit(0))
+    pieces = F.regexp_extract_all(text_or_empty(text), F.lit(PIECE_PATTERN), F.lit(1))
     docs = docs.withColumn(out, F.transform(pieces, lambda p: F.xxhash64(p)))
     hashes = F.col(out)
 
