@@ -1,15 +1,17 @@
 """Main text of HTML pages.
 
-A page is cut into blocks of text, each with the kind of element it stands in. Pages that mark
-their article (an `article`, a `main` or a content element) give the text of that, without the
-menus, notices, forms, comments and the like inside it.
-
-On pages that do not, the text that a site repeats tells its boilerplate. The word streams of all
-pages of a host are taken together, and their suffixes are sorted as deep as the shortest repeat
-that counts: suffixes that agree so far form one interval of the suffix array, and an interval
-with suffixes of several different pages is a repeated run. Marked menus and footers take part, so
-a page without markup learns from its neighbours. Blocks mostly covered by repeated runs go; unique
-blocks stay. Intervals are grouped by host and prefix, so no task holds the array of a whole host.
+A page is cut into blocks of text, each with the kind of element it stands in. The kind is a hint:
+menus and footers count as site text, and an article goes before text outside it. Class names and
+forms that would make most of a page site text are not believed, as many pages wrap all they hold
+in a form or a "widget".
+
+The text that a site repeats tells its boilerplate, on every page. The word streams of all pages of
+a host are taken together, and their suffixes are grouped as deep as the shortest repeat that
+counts: suffixes that agree so far form one interval of the suffix array, and an interval with
+suffixes of several different pages is a repeated run. Marked menus and footers take part, so a page
+without markup learns from its neighbours. Blocks mostly covered by repeated runs go; unique blocks
+stay. Marked text that mostly repeats is a copy of an article and stays whole. Intervals are grouped
+by host and prefix, so no task holds the array of a whole host.
 
 Defined cases: a null or empty page, or one without text, gives an empty text; copies of a page
 count as one page when repeats are counted; repeated rows each get their text. A null or odd URL
@@ -44,7 +46,7 @@ _BLOCKS = frozenset(
 )
 #: Elements that say what their text is.
 _CONTAINERS = frozenset("article aside details div dl fieldset figure footer form header main menu nav ol p section span table ul".split())
-_SITE_ELEMENTS = frozenset("aside dialog footer form menu nav".split())
+_SITE_ELEMENTS = frozenset("aside dialog footer menu nav".split())
 #: Words in class names, ids and roles that mark text around the article.
 _SITE_WORDS = frozenset(
     "ad ads advert advertisement adverts alert banner breadcrumb breadcrumbs comment comments complementary consent contentinfo cookie"
@@ -53,11 +55,12 @@ _SITE_WORDS = frozenset(
     " subscribe subscription teaser toolbar widget".split()
 )
 _CONTENT_WORDS = frozenset("article articlebody content entry post story".split())
+_ALL_WORDS = _SITE_WORDS | {"header", "<form>"}
 SITE, OPEN, CONTENT, MAIN, ARTICLE = range(5)
 
 
-def _kind(name: str, attributes: str, outer: int) -> int:
-    """What the text of an element is, given what it is around the element."""
+def _kind(name: str, attributes: str, outer: int, doubted: frozenset[str] | set[str] = frozenset()) -> int | frozenset[str]:
+    """What the text of an element is, given what it is around the element; the words that make it site text, if words do."""
     if outer == SITE or name in _SITE_ELEMENTS or name == "header" and outer < CONTENT:
         return SITE
     marks: set[str] = set()
@@ -67,8 +70,9 @@ def _kind(name: str, attributes: str, outer: int) -> int:
             return SITE
         if key != "style":
             marks.update(re.split(r"[^a-z0-9]+", value))
-    if marks & _SITE_WORDS or "header" in marks and outer < CONTENT:
-        return SITE
+    words = marks & _SITE_WORDS | ({"header"} & marks if outer < CONTENT else set()) | ({"<form>"} if name == "form" else set())
+    if words - doubted:
+        return frozenset(words - doubted)
     if name == "article":
         return ARTICLE
     if name == "main" or "main" in marks:
@@ -78,14 +82,44 @@ def _kind(name: str, attributes: str, outer: int) -> int:
 
 def page_blocks(page: str) -> list[tuple[int, str]]:
     """Blocks of text in page order, each with its kind; white space is one space."""
+    doubted: set[str] = set()
+    spared: set[int] = set()
+    while True:
+        blocks, reasons = _cut(page, doubted, spared)
+        marked: dict[int, int] = {}
+        for (_, text), (element, _) in zip(blocks, reasons, strict=True):
+            if element >= 0:
+                marked[element] = marked.get(element, 0) + len(text)
+        text_size = sum(len(text) for (kind, text), (element, _) in zip(blocks, reasons, strict=True) if kind != SITE or element >= 0)
+        if 2 * sum(marked.values()) <= text_size:
+            return blocks
+        largest = max(marked, key=marked.__getitem__)
+        if 2 * marked[largest] > text_size:
+            spared.add(largest)  # only this element is no site text
+            continue
+        by_words: dict[frozenset[str], int] = {}
+        for element, words in dict(reasons).items():
+            if element >= 0:
+                by_words[words] = by_words.get(words, 0) + marked[element]
+        doubted |= max(by_words, key=by_words.__getitem__)
+
+
+def _cut(page: str, doubted: set[str], spared: set[int]) -> tuple[list[tuple[int, str]], list[tuple[int, frozenset[str]]]]:
+    """Blocks, and for each the place and words of the element that made it site text, or -1.
+
+    The words in `doubted`, and any words of the elements at the places in `spared`, say nothing.
+    """
     blocks: list[tuple[int, str]] = []
+    reasons: list[tuple[int, frozenset[str]]] = []
+    reason: tuple[int, frozenset[str]] = (-1, frozenset())
     pieces: list[str] = []
-    opened: list[tuple[str, int]] = []
+    opened: list[tuple[str, int, tuple[int, frozenset[str]]]] = []
     kind, at, size = OPEN, 0, len(page)
 
     def end_block() -> None:
         if pieces and (text := " ".join("".join(pieces).split())):
             blocks.append((kind, text))
+            reasons.append(reason)
         pieces.clear()
 
     while at < size:
@@ -114,22 +148,23 @@ def page_blocks(page: str) -> list[tuple[int, str]]:
             continue
         if not closing:
             while name == "p" and opened and opened[-1][0] == "p":  # a paragraph ends where the next begins
-                kind = opened.pop()[1]
-            inner = _kind(name, attributes, kind)
+                _, kind, reason = opened.pop()
+            inner = _kind(name, attributes, kind, _ALL_WORDS if tag.start() in spared else doubted)
+            words, inner = (inner, SITE) if isinstance(inner, frozenset) else (None, inner)
             if inner != kind:
                 end_block()
-            opened.append((name, kind))
-            kind = inner
-        elif any(name == o for o, _ in reversed(opened)):
+            opened.append((name, kind, reason))
+            kind, reason = inner, (tag.start(), words) if words else reason
+        elif any(name == o[0] for o in reversed(opened)):
             while True:
-                last, outer = opened.pop()
+                last, outer, outer_reason = opened.pop()
                 if outer != kind:
                     end_block()
-                kind = outer
+                kind, reason = outer, outer_reason
                 if last == name:
                     break
     end_block()
-    return blocks
+    return blocks, reasons
 
 
 @F.arrow_udf(ArrayType(StructType([StructField("kind", IntegerType()), StructField("text", StringType())])))
@@ -139,21 +174,21 @@ def _blocks(pages: pa.Array) -> pa.Array:
 
 
 def repeated_blocks(blocks: DataFrame, least_words: int = 6, least_pages: int = 3, covered: float = 0.5) -> DataFrame:
-    """Open blocks mostly covered by runs of words that several pages of their host have.
+    """Blocks mostly covered by runs of words that several pages of their host have.
 
-    `blocks`: host, page, body, block, kind, text. Pages with equal `body` count as one. A block
+    `blocks`: host, page, body, block, text. Pages with equal `body` count as one. A block
     shorter than `least_words` is a run of its own. Returns page and block.
     """
     words = blocks.withColumn("words", F.split(F.lower("text"), " "))
     starts = F.sequence(F.lit(0), F.greatest(F.size("words") - least_words, F.lit(0)))
     suffixes = words.select(
-        "host", "page", "body", "block", "kind", F.size("words").alias("n_words"),
-        F.posexplode(F.transform(starts, lambda i: F.xxhash64(F.slice("words", i + 1, least_words)))).alias("at", "prefix"),
+        "page", "body", "block", F.size("words").alias("n_words"),
+        F.posexplode(F.transform(starts, lambda i: F.xxhash64("host", F.slice("words", i + 1, least_words)))).alias("at", "prefix"),
     )
     # First by page as well: a prefix on a third of all pages is then spread over many tasks.
-    pages = suffixes.select("host", "prefix", "body").distinct().groupBy("host", "prefix").count()
-    intervals = pages.filter(F.col("count") >= least_pages).select("host", "prefix")
-    found = suffixes.filter(F.col("kind") == OPEN).join(intervals, ["host", "prefix"])
+    pages = suffixes.select("prefix", "body").distinct().groupBy("prefix").count()
+    intervals = pages.filter(F.col("count") >= least_pages).select("prefix")
+    found = suffixes.join(intervals, "prefix")
     reached = F.transform(F.collect_set("at"), lambda i: F.sequence(i, i + least_words - 1))
     blocks = found.groupBy("page", "block", "n_words").agg(F.array_distinct(F.flatten(reached)).alias("reached"))
     return blocks.filter(F.least(F.size("reached"), "n_words") >= covered * F.col("n_words")).select("page", "block")
@@ -165,16 +200,19 @@ def extract_main_text(pages: DataFrame, least_words: int = 6, least_pages: int =
     cut = pages.select("page_id", "url", host.alias("host"), F.xxhash64("page_id", "url", "html").alias("page"), _blocks(text_or_empty("html")).alias("blocks"))
     best = F.array_max(F.transform("blocks", lambda b: b["kind"]))
     parsed = staged(cut.withColumn("best", best), "page-blocks")
-    # Text inside a marked article needs no evidence; everything else is a stream of its host.
-    outside = parsed.withColumn("body", F.xxhash64("blocks")).select("host", "page", "body", F.posexplode("blocks").alias("block", "b"))
-    outside = outside.select("host", "page", "body", "block", "b.*").filter(F.col("kind") <= OPEN)
-    dropped = repeated_blocks(outside, least_words, least_pages).groupBy("page").agg(F.collect_set("block").alias("dropped"))
-    open_pages = parsed.filter(F.col("best") == OPEN).join(dropped, "page", "left")
-    unique = F.filter("blocks", lambda b, i: (b["kind"] == OPEN) & ~F.coalesce(F.array_contains("dropped", i), F.lit(False)))
-    marked = F.filter("blocks", lambda b: (b["kind"] == F.col("best")) & (b["kind"] > OPEN))
-
-    def text(chosen: Column) -> Column:
-        return F.array_join(F.transform(chosen, lambda b: b["text"]), "\n").alias("text")
-
-    others = parsed.filter(F.coalesce(F.col("best") != OPEN, F.lit(True)))
-    return others.select("page_id", "url", text(marked)).unionByName(open_pages.select("page_id", "url", text(unique)))
+    # Copies of one article under different menus count as one page.
+    own = F.filter("blocks", lambda b: b["kind"] > SITE)
+    body = F.when(F.size(own) > 0, F.xxhash64(own)).otherwise(F.xxhash64("blocks"))
+    streams = parsed.select("host", "page", body.alias("body"), F.posexplode("blocks").alias("block", "b"))
+    streams = streams.select("host", "page", "body", "block", "b.text")
+    dropped = repeated_blocks(streams, least_words, least_pages).groupBy("page").agg(F.collect_set("block").alias("dropped"))
+    judged = parsed.join(dropped, "page", "left").withColumn("dropped", F.coalesce("dropped", F.array().cast("array<int>")))
+    chosen = F.filter("blocks", lambda b: b["kind"] == F.col("best"))
+    unique = F.filter("blocks", lambda b, i: (b["kind"] == F.col("best")) & ~F.array_contains("dropped", i))
+
+    def text(blocks: Column) -> Column:
+        return F.array_join(F.transform(blocks, lambda b: b["text"]), "\n")
+
+    judged = judged.select("page_id", "url", "best", text(chosen).alias("whole"), text(unique).alias("text"))
+    copied = (F.col("best") > OPEN) & (2 * F.length("text") < F.length("whole"))
+    return judged.select("page_id", "url", F.when(copied, F.col("whole")).otherwise(F.coalesce("text", F.lit(""))).alias("text"))
