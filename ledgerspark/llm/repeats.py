@@ -1,16 +1,16 @@
 """Passages that occurred earlier in the corpus, to the byte.
 
 A byte is repeated if it lies in a string of `length` bytes that also starts earlier: in a document
-with a smaller id, or further up in the same one. The work follows induced suffix sorting, with
-Spark's external sort and shuffle files in the place of priority queues on disk:
+with a smaller id, or further up in the same one. No order of all suffixes is
+needed for that; equal strings are found by hashes, grouped by Spark's shuffle:
 
-1. Of all suffixes only anchors are sorted. An anchor is the start of the substring with the least
+1. Of all positions only anchors are grouped. An anchor is the start of the substring with the least
    hash in each string of `length` bytes, about one in thirty positions, and equal strings have
    their anchor at the same place.
 2. All strings with the same anchor lie in one region around it. Regions come together by anchor;
    a region that has an earlier equal is repeated as a whole, and this settles every string in it.
 3. Only where different regions share an anchor, at the edges of repeats, single strings are
-   induced from their regions and sorted in the same way.
+   taken from their regions and grouped in the same way.
 
 The texts are stored once, in row groups of bounded size. Each task reads its row groups from there
 and sends hashes alone, packed into arrays; what a row group holds several times it sends once, so
