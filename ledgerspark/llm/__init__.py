@@ -13,4 +13,7 @@ tables (`documents`, `pages`, `labels`) with production settings.
     warc             -- dictionary-compressed web archives
     sharding         -- byte-balanced shards by histogram sort
     bpe              -- byte-level BPE encoding and decoding
+    conversations    -- cheapest repair of damaged conversations
+    alignment        -- tokens of two tokenizers that cover the same bytes
+    token_files      -- token-id files with bit planes and an index
 """

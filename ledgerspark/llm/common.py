@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,3 +31,8 @@ def staged(df: DataFrame, name: str) -> DataFrame:
 def text_or_empty(column: str | Column) -> Column:
     """The text, or the empty string for null."""
     return F.coalesce(F.col(column) if isinstance(column, str) else column, F.lit(""))
+
+
+def load_file(spark: SparkSession, path: str) -> Broadcast:
+    """The bytes of a vocabulary file for all executors; vocabularies have a fixed size."""
+    return spark.sparkContext.broadcast(bytes(spark.read.format("binaryFile").load(path).first()["content"]))

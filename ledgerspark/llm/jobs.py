@@ -12,11 +12,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..session import work_dir
-from . import boilerplate, bpe, mixing, near_duplicates, outliers, quality, repeats, sharding, warc, winnowing
-from .common import WORD_PATTERN, read_table, text_or_empty
+from . import alignment, boilerplate, bpe, mixing, near_duplicates, outliers, quality, repeats, sharding, token_files, warc, winnowing
+from .common import WORD_PATTERN, read_table, staged, text_or_empty
 
 #: Ranks of the byte-level vocabulary for many languages, in the tokenizer folder.
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
+#: Byte-level vocabulary and piece model in the tokenizer folder.
+BYTE_VOCABULARY, PIECE_MODEL = "byte_bpe_50k.json", "piece_bpe_32k.model"
 
 
 def page_main_text(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -100,3 +102,22 @@ def token_ids(spark: SparkSession, source_dir: str, tokenizer_dir: str | None =
         "doc_id", F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"),
     )
+
+
+def tokenizer_alignment(spark: SparkSession, source_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """How the tokens of a byte-level and a piece tokenizer match in every document, and how widespread its links are."""
+    folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
+    docs = read_table(spark, source_dir, "documents")
+    aligned = alignment.align_texts(docs, f"{folder}/{BYTE_VOCABULARY}", f"{folder}/{PIECE_MODEL}")
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
+    stored = staged(aligned.withColumn("groups_sha256", digest).drop("groups"), "alignment")
+    weighed = alignment.weigh_links(stored, alignment.piece_count(docs, f"{folder}/{PIECE_MODEL}"))
+    return weighed.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
+
+
+def token_id_files(spark: SparkSession, source_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Place, length and checksum of every document's ids, as read back from the token files that they were written to."""
+    folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
+    docs = read_table(spark, source_dir, "documents")
+    manifest = token_files.write_token_files(docs, work_dir(spark, "token-files"), f"{folder}/{BYTE_VOCABULARY}")
+    return token_files.read_token_files(manifest).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
