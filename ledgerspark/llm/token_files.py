@@ -42,8 +42,8 @@ MAGIC = b"IDPLANES"
 BLOCK_IDS = 1 << 16
 #: Stands for a null document id in the trailer.
 _NO_ID = -(1 << 63)
-#: Segments whose ids a worker remembers; bounds memory only.
-_REMEMBERED = 600_000
+#: Segments whose ids a worker remembers, which bounds memory only, and segments encoded in one call.
+_REMEMBERED, _TOGETHER = 1_000_000, 500
 
 _MANIFEST = "part int, piece int, path string, n_documents long, n_ids long"
 _DOCUMENTS = "doc_id long, start long, n_tokens long, ids binary"
@@ -159,9 +159,28 @@ def text_encoder(tokenizer_json: bytes) -> Remembered[bytes]:
 
     tokenizer = Tokenizer.from_str(tokenizer_json.decode())
     tokenizer.encode_special_tokens = True
-
-    def encode(pieces: list[str]) -> list[bytes]:
-        return [np.array(e.ids, "<u4").tobytes() for e in tokenizer.encode_batch_fast(pieces, add_special_tokens=False)]
+    vocabulary = tokenizer.get_vocab()
+    # A byte-level token has one character for each byte.
+    n_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
+    n_bytes[list(vocabulary.values())] = [len(t) for t in vocabulary]
+
+    def encode(pieces: list[str]) -> Iterator[bytes]:
+        for start in range(0, len(pieces), _TOGETHER):
+            yield from encode_together(pieces[start : start + _TOGETHER])
+
+    def encode_together(pieces: list[str]) -> list[bytes]:
+        # A space before another character starts a token after any text, so such segments are encoded as one text.
+        joined = [i for i, p in enumerate(pieces) if p[0] == " " and not p[1:2].isspace() and len(p) > 1]
+        alone = sorted(set(range(len(pieces))).difference(joined))
+        whole, *single = tokenizer.encode_batch_fast(["".join(map(pieces.__getitem__, joined)), *map(pieces.__getitem__, alone)], add_special_tokens=False)
+        ids = np.array(whole.ids, "<u4")
+        ends = np.searchsorted(np.cumsum(n_bytes[ids]), np.cumsum([len(pieces[i].encode()) for i in joined])) + 1
+        data, out = ids.tobytes(), [b""] * len(pieces)
+        for i, a, b in zip(joined, [0, *(4 * ends[:-1]).tolist()], (4 * ends).tolist(), strict=False):
+            out[i] = data[a:b]
+        for i, found in zip(alone, single, strict=True):
+            out[i] = np.array(found.ids, "<u4").tobytes()
+        return out
 
     return Remembered(encode, _REMEMBERED)
 
@@ -230,4 +249,5 @@ def read_token_files(manifest: DataFrame, batch_ids: int = 1 << 22) -> DataFrame
                     )
                     at = end
 
-    return placed.repartition(F.col("path")).mapInArrow(read, _DOCUMENTS)
+    # The number keeps Spark from putting these few small rows into one task.
+    return placed.repartition(max(1, manifest.count()), "path").mapInArrow(read, _DOCUMENTS)
