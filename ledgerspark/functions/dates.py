@@ -33,10 +33,16 @@ def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def parse_date(c, formats=("yyyy-MM-dd", "dd/MM/yyyy")) -> Column:
-    """First format that parses, tried per row; null when none does."""
+def parse_date(c, formats=("yyyy-MM-dd", "dd/MM/yyyy"), strict: bool = False) -> Column:
+    """First format that parses, tried per row; null when none does.
+
+    If `strict`, text that is not blank and has none of the formats stops the query with an error that names it.
+    """
     t = F.trim(_col(c))
-    return F.coalesce(*[F.try_to_date(t, f) for f in formats])
+    parsed = [F.try_to_date(t, f) for f in formats]
+    if strict:
+        parsed.append(F.when(t != "", F.raise_error(F.concat(F.lit("not a date: "), t)).cast("date")))
+    return F.coalesce(*parsed)
 
 
 def parse_timestamp(c, formats=("yyyy-MM-dd HH:mm:ss.S", "yyyy-MM-dd HH:mm:ss")) -> Column:

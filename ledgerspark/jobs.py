@@ -23,6 +23,7 @@ from .plans import limits as _limits
 from .plans import terms as _terms
 from .plans import trade as _trade
 from .plans import weather as _weather
+from .plans import workbooks as _workbooks
 from .sources import html as _html
 from .sources.landing import read_landing
 from .session import work_dir
@@ -30,7 +31,8 @@ from .streaming import ingest as _ingest
 
 
 def _cells(spark: SparkSession, source_dir: str) -> DataFrame:
-    return read_landing(spark, source_dir, "cashbook_cells")
+    """The cells of all workbooks that have the sheets they need."""
+    return _workbooks.complete_workbooks(read_landing(spark, source_dir, "cashbook_cells"))
 
 
 # --- ledger workbooks ------------------------------------------------------------------
@@ -56,6 +58,16 @@ def load_companies(spark: SparkSession, source_dir: str) -> DataFrame:
     return _ledger.load_companies(_cells(spark, source_dir))
 
 
+def load_units(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The units of measure of every workbook and their conversion factors."""
+    return _ledger.load_units(_cells(spark, source_dir))
+
+
+def workbook_load_errors(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Why a strict load refuses a workbook: missing sheets and unreadable ledger dates."""
+    return _workbooks.workbook_load_errors(read_landing(spark, source_dir, "cashbook_cells"))
+
+
 def ledger_enriched(spark: SparkSession, source_dir: str) -> DataFrame:
     """Ledger rows with hierarchy, counterparty company, flags, income and expense."""
     cells = _cells(spark, source_dir)
@@ -101,20 +113,17 @@ def sector_monthly_expense(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def ledger_iqr_limits(spark: SparkSession, source_dir: str) -> DataFrame:
     """Exact quartiles and outlier fences of ledger measures at ten calendar grains."""
-    values = _limits.ledger_values(_ledger.load_ledger(_cells(spark, source_dir)))
-    return _limits.iqr_limits(values)
+    return _limits.iqr_limits(_limits.measured_values(_ledger.load_ledger(_cells(spark, source_dir))))
 
 
 def ledger_outlier_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Values strictly outside their group's fences at each of the ten grains."""
-    values = _limits.ledger_values(_ledger.load_ledger(_cells(spark, source_dir)))
-    return _limits.count_outliers(values)
+    return _limits.count_outliers(_limits.measured_values(_ledger.load_ledger(_cells(spark, source_dir))))
 
 
 def approx_ledger_quartiles(spark: SparkSession, source_dir: str) -> DataFrame:
     """Approximate monthly quartiles and fences of ledger measures, for very large ledgers."""
-    values = _limits.ledger_values(_ledger.load_ledger(_cells(spark, source_dir)), grains=("m",))
-    return _limits.approx_quartiles(values)
+    return _limits.approx_quartiles(_limits.measured_values(_ledger.load_ledger(_cells(spark, source_dir))))
 
 
 def cluster_ledger_entries(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -214,6 +223,11 @@ def weather_rollup_4h(spark: SparkSession, source_dir: str) -> DataFrame:
     return _weather.weather_rollup(_hourly(spark, source_dir), hours=4)
 
 
+def weather_outlier_readings(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Hourly readings outside the interquartile fences of their station, month and measure."""
+    return _weather.outlier_readings(_hourly(spark, source_dir))
+
+
 def ledger_daily_weather(spark: SparkSession, source_dir: str) -> DataFrame:
     """Ledger entries with one station's daily weather means for their day."""
     ledger = _ledger.load_ledger(_cells(spark, source_dir))
@@ -419,6 +433,14 @@ def stream_weather_upsert(spark: SparkSession, source_dir: str) -> DataFrame:
     return _ingest.read_weather_history(spark, f"{base}/history")
 
 
+def stream_weather_daily(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Daily statistics of every station measure, kept current by a stream of archive lines."""
+    base = work_dir(spark, "stream_weather_daily")
+    landing, tables = _landing_path(source_dir, "weather_lines"), (f"{base}/hourly", f"{base}/daily")
+    _ingest.stream_weather_daily(spark, landing, *tables, f"{base}/checkpoint")
+    return _ingest.read_weather_daily(spark, tables[1])
+
+
 def stream_ledger_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
     """Newly landed ledger workbooks ingested as a restartable stream into the long ledger."""
     base = work_dir(spark, "stream_ledger")

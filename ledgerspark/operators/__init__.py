@@ -2,15 +2,13 @@
 
 from .aggregates import (
     distinct_concat,
-    exact_quantiles,
     first_non_null,
     group_stats,
     last_non_null,
-    quantiles_of_ranked,
-    ranked_values,
 )
 from .joins import as_of_days, interval_lookup
 from .ordering import first_per_key, forward_fill, latest_per_key, number_rows, union_keep_first, upsert_latest
+from .quantiles import exact_quantiles, quantiles_by_histogram
 from .reshape import (
     cell,
     col_index,
@@ -47,8 +45,7 @@ __all__ = [
     "latest_per_key",
     "month_windows",
     "number_rows",
-    "quantiles_of_ranked",
-    "ranked_values",
+    "quantiles_by_histogram",
     "one_hot",
     "plan_attainment",
     "region",

@@ -83,21 +83,25 @@ def parse_quotes(payloads: DataFrame) -> DataFrame:
     )
 
 
-def refresh_fx_history(payloads: DataFrame) -> DataFrame:
-    """One typed row per (currency, requested day) from its latest successful payload.
-
-    Ties on fetch time go to the larger request id; a rerun gives the same table. A successful
-    payload without a body counts: its row has no rates.
-    """
+def winning_payloads(payloads: DataFrame) -> DataFrame:
+    """Per currency and requested day, the latest successful payload (ties to the larger request id)."""
     # Copies of a landed row are identical, so filtering before de-duplicating is the same
     # and lets the filter reach the scan.
     ok = unique_payloads(payloads.filter("ok"))
-    winners = latest_per_key(
+    return latest_per_key(
         ok.select("currency_code", "requested_day", "fetched_at", "request_id", "body"),
         ["currency_code", "requested_day"],
         ["fetched_at", "request_id"],
     )
-    return parse_quotes(winners).select(*HISTORY_COLUMNS)
+
+
+def refresh_fx_history(payloads: DataFrame) -> DataFrame:
+    """One typed row per (currency, requested day) from its latest successful payload.
+
+    Ties on fetch time go to the larger request id; a rerun gives the same table. A successful
+    payload without a body counts: its row has no rates.
+    """
+    return parse_quotes(winning_payloads(payloads)).select(*HISTORY_COLUMNS)
 
 
 def fx_fetch_status(payloads: DataFrame) -> DataFrame:

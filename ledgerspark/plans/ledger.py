@@ -18,10 +18,11 @@ from ..functions import (
     parse_date,
     tax_id_digits,
     to_amount,
+    to_double,
     to_long,
 )
 from ..operators import cell, plan_attainment, schedule_slip, split_income_expense
-from ..sources.cells import require_sheet, sheet_rows
+from ..sources.cells import sheet_rows
 
 LEDGER_SHEET = r"^Fluxo_de_Caixa[0-9]{4}$"
 LEDGER_SHEET_PREFIX = "Fluxo_de_Caixa"
@@ -90,7 +91,15 @@ def _sheet_layout(rows: DataFrame) -> DataFrame:
 def load_ledger(cells: DataFrame) -> DataFrame:
     """Every yearly ledger sheet of every workbook as the long monthly ledger.
 
-    One row per sheet row and month with a planned or an actual amount. The layout comes
+    One row per sheet row and month with a planned or an actual amount.
+    """
+    return ledger_entries(cells).select(*LEDGER_COLUMNS)
+
+
+def ledger_entries(cells: DataFrame) -> DataFrame:
+    """The long ledger with the cell texts of its dates, `planned_text` and `actual_text`.
+
+    The layout comes
     from each sheet's header row and reaches the data rows through an equi-join on
     (path, sheet); the 12 months are produced by a generator on each row.
     """
@@ -137,12 +146,16 @@ def load_ledger(cells: DataFrame) -> DataFrame:
         F.when(blank_actual_date, period).otherwise(parse_date("dt_real")).alias("actual_date"),
         to_amount("vl_real").alias("actual_amount"),
         blank_actual_date.alias("actual_date_imputed"),
+        F.col("dt_prev").alias("planned_text"),
+        F.col("dt_real").alias("actual_text"),
     ).filter(F.col("planned_amount").isNotNull() | F.col("actual_amount").isNotNull())
     return typed.select(
         *LEDGER_COLUMNS[:11],
         plan_attainment("actual_amount", "planned_amount").alias("attainment"),
         schedule_slip("actual_date", "planned_date").alias("slip_days"),
         "actual_date_imputed",
+        "planned_text",
+        "actual_text",
     )
 
 
@@ -150,9 +163,7 @@ def load_chart_of_accounts(cells: DataFrame) -> DataFrame:
     """Accounts, groups, categories and types of each workbook flattened into one hierarchy.
 
     Inner joins within the workbook: an account without its group, category or type vanishes.
-    A workbook without the sheet is an error, as all its ledger rows would vanish too.
     """
-    require_sheet(cells, "Plano_Contas")
     rows = sheet_rows(cells, sheet="Plano_Contas", first_row=3)
     accounts = rows.select(
         "path",
@@ -192,6 +203,14 @@ def load_chart_of_accounts(cells: DataFrame) -> DataFrame:
     )
 
 
+def load_units(cells: DataFrame) -> DataFrame:
+    """Units of measure of each workbook's chart sheet, with their conversion factors."""
+    rows = sheet_rows(cells, sheet="Plano_Contas", first_row=3).filter(_v(14).isNotNull())
+    return rows.select(
+        "path", "row_no", cell(14).alias("unit_id"), _v(15).alias("unit_desc"), to_double(_v(16)).alias("conversion")
+    )
+
+
 def load_companies(cells: DataFrame) -> DataFrame:
     """Company register with its sector, a clean tax id and the e-mail list."""
     rows = sheet_rows(cells, sheet="Empresas", first_row=3)

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from ..functions import combine_date_hour, parse_date, parse_decimal_comma
 from ..operators import day_sequence, latest_per_key
+from .limits import iqr_limits, measured_values, outliers
 
 FILE_KEYS = ["member", "fetched_at"]
 
@@ -172,6 +173,32 @@ def weather_rollup(hourly: DataFrame, hours: int | None = None, measures=MEASURE
     )
 
 
+def daily_measures(hourly: DataFrame) -> DataFrame:
+    """Per station, day and measure: number, minimum, maximum, mean and median of the values.
+
+    One row per measure, also for one without values that day. A day has at most 24 hourly rows, so
+    the exact median is safe; all measures of a day are aggregated together before they become rows.
+    """
+    stats = {"n_values": F.count, "value_min": F.min, "value_max": F.max, "value_mean": F.avg, "value_median": F.median}
+    daily = hourly.groupBy("station_code", F.to_date("obs_time").alias("day")).agg(
+        *[F.struct(F.lit(m).alias("measure"), *[f(m).alias(c) for c, f in stats.items()]).alias(m) for m in MEASURES]
+    )
+    return daily.select("station_code", "day", F.inline(F.array(*MEASURES)))
+
+
+def outlier_readings(hourly: DataFrame, measures=MEASURES) -> DataFrame:
+    """Readings beyond the interquartile fences of their station, calendar month and measure.
+
+    A reading within 1e-9 of a fence lies on it. Fences are rounded to 6 decimals.
+    """
+    months = hourly.withColumn("month", F.trunc("obs_time", "month"))
+    values = measured_values(months, measures, "month", by=["station_code"], keep=["obs_time"])
+    limits = iqr_limits(values, ["m"], ["station_code"])
+    found = outliers(values, limits, ["m"], ["station_code"], tolerance=1e-9)
+    fences = [F.round(c, 6).alias(c) for c in ("lower_fence", "upper_fence")]
+    return found.select("station_code", "obs_time", "measure", "value", *fences, "side")
+
+
 def daily_means(hourly: DataFrame, station_code: str, measures=LEDGER_WEATHER_MEASURES) -> DataFrame:
     """One station's daily mean of each measure (null when the day had no value)."""
     return (

@@ -40,17 +40,3 @@ def sheet_rows(
     if first_row > 1:
         out = out.filter(F.col("row_no") >= first_row)
     return unique_rows(out)
-
-
-def missing_sheet(cells: DataFrame, sheet: str) -> DataFrame:
-    """Workbooks (paths) that lack the named sheet."""
-    paths = cells.select("path").distinct()
-    having = cells.filter(F.col("sheet") == sheet).select("path").distinct()
-    return paths.join(having, "path", "left_anti")
-
-
-def require_sheet(cells: DataFrame, sheet: str) -> None:
-    """Raise if any workbook lacks the named sheet; the error counts them and names one."""
-    bad = missing_sheet(cells, sheet).agg(F.count("*").alias("n"), F.min("path").alias("path")).first()
-    if bad["n"]:
-        raise ValueError(f"{bad['n']} workbooks without sheet {sheet!r}, such as {bad['path']!r}")

@@ -9,18 +9,17 @@ merge is idempotent, so a batch replayed after a failure changes nothing.
 
 from __future__ import annotations
 
-import time
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from ..plans import fx as fx_plan
 from ..plans import ledger as ledger_plan
 from ..plans import trade as trade_plan
 from ..plans import weather as weather_plan
-from ..sources.history import replace_groups, upsert_partitions
+from ..plans.histories import HISTORIES, read_history_table
+from ..sources.history import in_partitions_of, replace_groups, replace_keys, staged, upsert_partitions
 
 # Buckets of the workbook path that partition the streamed ledger.
 LEDGER_PATH_BUCKETS = 16
@@ -44,12 +43,16 @@ def run_stream(
     checkpoint: str,
     max_files_per_trigger: int | None = None,
 ) -> None:
-    """Process every landed file not seen before, then stop (an incremental trigger)."""
+    """Process every landed file not seen before, then stop (an incremental trigger).
+
+    Rows carry the time and path of their file as `landed_at` and `landed_file`.
+    """
     reader = spark.readStream.schema(schema).option("pathGlobFilter", "*.parquet")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     query = (
         reader.parquet(landing_files(source_path))
+        .select("*", F.col("_metadata.file_modification_time").alias("landed_at"), F.col("_metadata.file_path").alias("landed_file"))
         .writeStream.foreachBatch(merge_batch)
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
@@ -61,38 +64,20 @@ def run_stream(
 # --- FX --------------------------------------------------------------------------------
 
 
-def fx_history_updates(batch: DataFrame) -> DataFrame:
-    """Parsed winners of one batch, with the fetch time that orders them against stored rows."""
-    ok = fx_plan.unique_payloads(batch.filter("ok"))
-    winners = fx_plan.latest_per_key(
-        ok.select("currency_code", "requested_day", "fetched_at", "request_id", "body"),
-        ["currency_code", "requested_day"],
-        ["fetched_at", "request_id"],
-    )
-    parsed = fx_plan.parse_quotes(winners).join(
-        winners.select("currency_code", "requested_day", "fetched_at"), ["currency_code", "requested_day"]
-    )
-    return parsed.withColumn("year", F.year("requested_day"))
-
-
 def stream_fx_ingest(spark: SparkSession, source_path: str, table: str, checkpoint: str, max_files: int | None = None) -> None:
     """Merge landed FX payloads into the daily history, partitioned by year."""
     schema = spark.read.parquet(source_path).schema
 
+    h = HISTORIES["fx"]
+
     def merge(batch: DataFrame, _epoch: int) -> None:
-        upsert_partitions(
-            fx_history_updates(batch),
-            table,
-            ["currency_code", "requested_day"],
-            ["fetched_at", "request_id"],
-            ["year"],
-        )
+        upsert_partitions(h.rows(batch), table, h.key, h.version, h.partition_by)
 
     run_stream(spark, source_path, schema, merge, checkpoint, max_files)
 
 
 def read_fx_history(spark: SparkSession, table: str) -> DataFrame:
-    return spark.read.parquet(table).select(*fx_plan.HISTORY_COLUMNS)
+    return read_history_table(spark, "fx", table)
 
 
 # --- trade -----------------------------------------------------------------------------
@@ -107,28 +92,18 @@ def stream_trade_ingest(
     A window whose latest response is empty is stored as one row without a record number, which
     keeps older records out; `read_trade_history` leaves it out."""
     schema = spark.read.parquet(source_path).schema
+    h = HISTORIES["trade"]
 
     def merge(batch: DataFrame, _epoch: int) -> None:
         status = trade_plan.trade_fetch_status(batch)
         upsert_partitions(status, status_table, ["request_id"], ["request_id"], ["direction"])
-        winners = trade_plan.winning_payloads(batch)
-        records = winners.select(*trade_plan.WINDOW, "fetched_at", "request_id").join(
-            trade_plan.explode_records(winners), [*trade_plan.WINDOW, "request_id"], "left"
-        )
-        records = records.withColumn("window_year", F.substring("start_month", 1, 4).cast("int"))
-        replace_groups(
-            records,
-            table,
-            trade_plan.WINDOW,
-            ["fetched_at", "request_id"],
-            ["window_year", "direction"],
-        )
+        replace_groups(h.rows(batch), table, h.group, h.version, h.partition_by)
 
     run_stream(spark, source_path, schema, merge, checkpoint, max_files)
 
 
 def read_trade_history(spark: SparkSession, table: str) -> DataFrame:
-    return spark.read.parquet(table).filter("record_no IS NOT NULL").select(*trade_plan.HISTORY_COLUMNS)
+    return read_history_table(spark, "trade", table)
 
 
 # --- weather ---------------------------------------------------------------------------
@@ -143,38 +118,75 @@ def stream_weather_upsert(
     """
     schema = spark.read.parquet(source_path).schema
 
+    h = HISTORIES["weather"]
+
     def merge(batch: DataFrame, _epoch: int) -> None:
-        hourly = weather_plan.load_weather_hourly(batch).withColumn("year", F.year("obs_time"))
-        upsert_partitions(hourly, table, ["station_code", "obs_time"], ["fetched_at"], ["year"])
+        upsert_partitions(h.rows(batch), table, h.key, h.version, h.partition_by)
 
     run_stream(spark, source_path, schema, merge, checkpoint, max_files)
 
 
 def read_weather_history(spark: SparkSession, table: str) -> DataFrame:
-    return spark.read.parquet(table).select(*weather_plan.HOURLY_COLUMNS)
+    return read_history_table(spark, "weather", table)
+
+
+def stream_weather_daily(
+    spark: SparkSession, source_path: str, hourly_table: str, daily_table: str, checkpoint: str, max_files: int | None = None
+) -> None:
+    """Keep daily statistics of every measure current while archive files land in any order.
+
+    Each batch is merged into the hourly history. The days that it touches are then computed again from
+    all their stored hours and replaced, so a correction never counts beside the value that it corrects.
+    A batch repeated after a stop computes the same days again.
+    """
+    schema = spark.read.parquet(source_path).schema
+    h = HISTORIES["weather"]
+
+    def merge(batch: DataFrame, _epoch: int) -> None:
+        new = staged(h.rows(batch), "weather-batch")
+        upsert_partitions(new, hourly_table, h.key, h.version, h.partition_by)
+        day = F.to_date("obs_time")
+        touched = new.select("station_code", day.alias("_day"), *h.partition_by).distinct()
+        stored = spark.read.parquet(hourly_table).filter(in_partitions_of(touched, h.partition_by)).withColumn("_day", day)
+        days = stored.join(touched.select("station_code", "_day"), ["station_code", "_day"], "left_semi")
+        measured = weather_plan.daily_measures(days).withColumns({"year": F.year("day"), "month": F.month("day")})
+        replace_keys(measured, daily_table, ["station_code", "day"], h.partition_by)
+
+    run_stream(spark, source_path, schema, merge, checkpoint, max_files)
+
+
+def read_weather_daily(spark: SparkSession, table: str) -> DataFrame:
+    return spark.read.parquet(table).drop("year", "month")
 
 
 # --- ledger workbooks ------------------------------------------------------------------
 
 
+def latest_landings(cells: DataFrame) -> DataFrame:
+    """The cells of each workbook's latest landing: the newest file that holds it, or the last by name among equals."""
+    newest = cells.groupBy("path").agg(F.max(F.struct("landed_at", "landed_file")).alias("_landing"))
+    chosen = newest.select("path", "_landing.*")
+    return cells.join(chosen, ["path", "landed_at", "landed_file"], "left_semi")
+
+
 def stream_ledger_ingest(
     spark: SparkSession, source_path: str, table: str, checkpoint: str, max_files: int | None = None
 ) -> None:
     """Turn newly landed workbooks into ledger rows; a workbook landed again replaces its rows.
 
-    All rows of one workbook arrive in one batch. The ledger is partitioned by a hash bucket
-    of the workbook path, so replacing a workbook rewrites one bucket. Rows carry the time of
-    their batch, which also orders batches of different checkpoints. A workbook without ledger
-    rows is stored as one row without a sheet, which `read_ledger_history` leaves out.
+    A landed file holds whole workbooks. Its modification time is the version of their rows, so the latest
+    landing wins whether the landings come in one batch, in several or under a new checkpoint. The ledger is
+    partitioned by a hash bucket of the workbook path, so replacing a workbook rewrites one bucket. A workbook
+    without ledger rows is stored as one row without a sheet, which `read_ledger_history` leaves out.
     """
     schema = spark.read.parquet(source_path).schema
 
     def merge(batch: DataFrame, _epoch: int) -> None:
-        rows = batch.select("path").distinct().join(ledger_plan.load_ledger(batch), "path", "left")
-        rows = rows.withColumn("landed_batch", F.lit(time.time_ns()).cast("bigint")).withColumn(
-            "path_bucket", F.pmod(F.xxhash64("path"), F.lit(LEDGER_PATH_BUCKETS)).cast("int")
-        )
-        replace_groups(rows, table, ["path"], ["landed_batch"], ["path_bucket"])
+        cells = latest_landings(batch)
+        landings = cells.select("path", "landed_at", "landed_file").distinct()
+        rows = landings.join(ledger_plan.load_ledger(cells.drop("landed_at", "landed_file")), "path", "left")
+        rows = rows.withColumn("path_bucket", F.pmod(F.xxhash64("path"), F.lit(LEDGER_PATH_BUCKETS)).cast("int"))
+        replace_groups(rows, table, ["path"], ["landed_at", "landed_file"], ["path_bucket"])
 
     run_stream(spark, source_path, schema, merge, checkpoint, max_files)
 

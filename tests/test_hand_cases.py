@@ -26,7 +26,7 @@ from ledgerspark.operators import (
     month_windows,
     upsert_latest,
 )
-from ledgerspark.plans import credit, faces, ledger, limits, terms
+from ledgerspark.plans import credit, faces, ledger, limits, terms, workbooks
 
 D = dt.date
 
@@ -154,9 +154,9 @@ def test_first_last_and_distinct_concat(spark):
     [([1, 2, 3, 4, 100], (2, 3, 4), (-1, 7), 1), ([1, 2, 3, 4, 7], (2, 3, 4), (-1, 7), 0), ([1, 2, 3, 4], (1.75, 2.5, 3.25), (-0.5, 5.5), 0)],
 )
 def test_iqr_limits(spark, values, q, fences, outliers):
-    rows = [("f", 0, "actual_amount", float(v), limits._group_code("f", "actual_amount") * limits._KEY_SPAN) for v in values]
-    df = spark.createDataFrame(rows, "grain string, period_key long, measure string, value double, group_id long")
+    df = limits.measured_values(spark.createDataFrame([(None, float(v)) for v in values], "day date, amount double"), ["amount"], "day")
     lim = limits.iqr_limits(df).collect()[0]
+    assert (lim.grain, lim.measure, lim.n_values) == ("f", "amount", len(values))
     assert (lim.q1, lim.median, lim.q3) == pytest.approx(q)
     assert (lim.lower_fence, lim.upper_fence) == pytest.approx(fences)
     assert limits.count_outliers(df).collect()[0].n_outliers == outliers
@@ -274,16 +274,17 @@ def test_request_url_encodes_each_field(spark):
         request_url("{}/{}", "cur")
 
 
-def test_chart_of_accounts_rejects_a_workbook_without_its_sheet(spark):
-    rows = [("whole.xlsx", "Plano_Contas", 0, 3, ["1"]), ("part.xlsx", "Empresas", 1, 3, ["1"])]
+def test_strict_load_rejects_a_workbook_without_its_sheet(spark):
+    sheets = ["Plano_Contas", "Empresas", "Parametros", "Fluxo_de_Caixa2024"]
+    rows = [("whole.xlsx", s, i, 3, ["1"]) for i, s in enumerate(sheets)] + [("part.xlsx", s, i, 3, ["1"]) for i, s in enumerate(sheets[1:])]
     cells = spark.createDataFrame(rows, "path string, sheet string, sheet_no int, row_no int, cells array<string>")
     with pytest.raises(ValueError, match="Plano_Contas.*part.xlsx"):
-        ledger.load_chart_of_accounts(cells)
+        workbooks.require_complete_workbooks(cells)
 
 
 def test_approximate_quartiles(spark):
-    rows = [(202301, "actual_amount", float(v)) for v in (1, 2, 3, 4, 5, 6, 7)] + [(202302, "slip_days", -2.0)]
-    out = limits.approx_quartiles(spark.createDataFrame(rows, "period_key long, measure string, value double")).orderBy("period_key")
+    rows = [(dt.date(2023, 1, v), "actual_amount", float(v)) for v in (1, 2, 3, 4, 5, 6, 7)] + [(dt.date(2023, 2, 1), "slip_days", -2.0)]
+    out = limits.approx_quartiles(spark.createDataFrame(rows, "time date, measure string, value double")).orderBy("period_key")
     assert [tuple(r) for r in out.collect()] == [
         (202301, "actual_amount", 7, 2.0, 4.0, 6.0, 4.0, -4.0, 12.0),
         (202302, "slip_days", 1, -2.0, -2.0, -2.0, 0.0, -2.0, -2.0),

@@ -16,7 +16,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from ledgerspark.operators import exact_quantiles
+from ledgerspark.operators import exact_quantiles, quantiles_by_histogram
 from ledgerspark.plans import clustering, faces, fx
 from ledgerspark.sources.archives import archive_lines, lines_to_zip
 from ledgerspark.sources.fetch import fetch_payloads
@@ -93,14 +93,35 @@ def test_exact_quantiles_match_numpy_across_partitions(spark):
     rng = np.random.default_rng(3)
     hot = rng.normal(size=3000)  # one hot group spanning many partitions
     rows = [("hot", float(v)) for v in hot] + [("small", float(v)) for v in rng.normal(size=7)] + [("one", 5.0)]
-    df = spark.createDataFrame(rows, "g string, v double")
-    got = {r.g: r for r in exact_quantiles(df, ["g"], "v", [0.25, 0.5, 0.75], ["q1", "q2", "q3"], partitions=16).collect()}
+    df = spark.createDataFrame(rows, "g string, v double").repartition(16)
+    got = {r.g: r for r in exact_quantiles(df, ["g"], "v", [0.25, 0.5, 0.75], ["q1", "q2", "q3"]).collect()}
     for g in ("hot", "small", "one"):
         vals = np.array([v for k, v in rows if k == g])
         assert got[g].n_values == len(vals)
         assert [got[g].q1, got[g].q2, got[g].q3] == pytest.approx(list(np.quantile(vals, [0.25, 0.5, 0.75])))
 
 
+@pytest.mark.parametrize("ordered_rows", [10**6, 3])
+def test_quantiles_of_odd_values(spark, tmp_path, ordered_rows):
+    """Half the rows with one value, values close together or far apart, infinite ones, and a null key."""
+    rng = np.random.default_rng(8)
+    groups = {
+        "same": [7.25] * 500 + list(rng.normal(7.25, 1e-9, 400)), "wide": list(np.exp(rng.normal(0, 40, 500)) * rng.choice([-1, 1], 500)),
+        "close": [1e15 + i / 8 for i in range(300)], "infinite": [-np.inf] * 2 + [1.0] * 5 + [np.inf] * 2, "zeros": [0.0, -0.0, 5e-324], None: [3.0, 1.0, 2.0, 10.0],
+    }
+    rows = [(g, float(v)) for g, values in groups.items() for v in values]
+    spark.createDataFrame(rows, "g string, value double").repartition(5).write.parquet(f"{tmp_path}/values")
+    found = quantiles_by_histogram(spark.read.parquet(f"{tmp_path}/values"), ["g"], ["g"], [0.1, 0.5, 0.75], ["a", "b", "c"], ordered_rows=ordered_rows)
+    found = {r.g: (r.n_values, r.a, r.b, r.c) for r in found.collect()}
+    for g, values in groups.items():
+        assert found[g][0] == len(values)
+        ordered = sorted(values)
+        for p, got in zip((0.1, 0.5, 0.75), found[g][1:], strict=True):
+            at = p * (len(values) - 1)
+            low, high = ordered[int(at)], ordered[-int(-at // 1)]
+            assert got == pytest.approx(low if low == high else low + (at - int(at)) * (high - low), rel=1e-12, nan_ok=True), (g, p)
+
+
 def test_kmeans_assignment_is_a_fixed_point(spark):
     rng = np.random.default_rng(5)
     pts = np.vstack([rng.normal(loc=c, scale=0.5, size=(40, 2)) for c in ((0, 0), (10, 0), (0, 10))])

@@ -8,8 +8,10 @@ import os
 from pyspark.sql import functions as F
 
 from ledgerspark import jobs
-from ledgerspark.plans import fx, ledger, trade
+from ledgerspark.operators import latest_per_key
+from ledgerspark.plans import fx, ledger, trade, weather
 from ledgerspark.plans.clustering import cluster_entries
+from ledgerspark.sources import history
 from ledgerspark.sources.html import table_grid
 from ledgerspark.streaming import ingest
 
@@ -69,6 +71,52 @@ def test_workbook_landed_again_replaces_its_rows_after_a_new_checkpoint(spark, t
     assert amounts() == []
 
 
+def test_later_landing_of_a_workbook_in_one_batch_wins(spark, tmp_path):
+    # Made-up workbook, landed twice before the stream runs; the later file has the earlier name.
+    for name, amount, time in (("b", "10", 1_700_000_000), ("a", "20", 1_700_000_100)):
+        cells = ["7", "Rent", "Bank", "2024-01-05", amount, "2024-01-06", amount] + [None] * 44
+        df = spark.createDataFrame([("x.xlsx", "Fluxo_de_Caixa2024", 1, row, cells) for row in ((3, 4) if name == "b" else (3,))], "path string, sheet string, sheet_no int, row_no int, cells array<string>")
+        df.coalesce(1).write.parquet(f"{tmp_path}/{name}")
+        [file] = (tmp_path / name).glob("*.parquet")
+        (tmp_path / "landing").mkdir(exist_ok=True)
+        file = file.rename(tmp_path / "landing" / f"{name}.parquet")
+        os.utime(file, (time, time))
+    ingest.stream_ledger_ingest(spark, f"{tmp_path}/landing", f"{tmp_path}/ledger", f"{tmp_path}/checkpoint")
+    assert [int(r.actual_amount) for r in ingest.read_ledger_history(spark, f"{tmp_path}/ledger").collect()] == [20]
+
+
+def test_daily_statistics_follow_corrections_in_any_order(spark, sf0001, tmp_path):
+    lines = spark.read.parquet(f"{sf0001}/weather_lines.parquet")
+    files = lines.select("member", "fetched_at").distinct().orderBy(F.desc("fetched_at"), "member").collect()
+    chosen = [r for r in files if "2024" in r.member] + [r for r in files if "2024" not in r.member][:1]
+    landing, state = str(tmp_path / "landing"), [str(tmp_path / n) for n in ("hourly", "daily", "checkpoint")]
+    for r in chosen:  # the latest download first, so that the older one must not replace it
+        lines.filter((F.col("member") == r.member) & (F.col("fetched_at") == r.fetched_at)).coalesce(1).write.mode("append").parquet(landing)
+        ingest.stream_weather_daily(spark, landing, *state)
+    wanted = weather.daily_measures(weather.load_weather_hourly(spark.read.parquet(landing)))
+    assert len(chosen) >= 2
+    assert rows(ingest.read_weather_daily(spark, state[1]).select(*wanted.columns)) == rows(wanted)
+
+
+def test_merge_writes_only_partitions_that_differ(spark, tmp_path):
+    def merge(*new):
+        updates = spark.createDataFrame(new, "id int, value string, version int, part int")
+        path = f"{tmp_path}/table"
+        changes = history.merge_changes(updates, path, lambda r: latest_per_key(r, ["id"], ["version"]), ["id"], ["part"], ["id", "value"])
+        return {r[0]: tuple(r[1:]) for r in changes.collect()}
+
+    def written():
+        return {p.parent.name: p.name for p in (tmp_path / "table").glob("part=*/*.parquet")}
+
+    assert merge((1, "a", 1, 1), (2, None, 1, 2), (3, "c", 1, 2)) == {1: (0, 1, 0, 0, 1), 2: (0, 2, 0, 0, 2)}
+    first = written()
+    assert merge((1, "a", 1, 1), (2, "b", 2, 2), (3, "old", 0, 2)) == {1: (1, 0, 0, 0, 1), 2: (2, 0, 1, 0, 2)}
+    assert written()["part=1"] == first["part=1"] and written()["part=2"] != first["part=2"]
+    # A newer version of the same value counts as no change, but is kept for later merges.
+    assert merge((2, "b", 9, 2)) == {1: (1, 0, 0, 0, 1), 2: (2, 0, 0, 0, 2)}
+    assert merge((2, "late", 5, 2))[2] == (2, 0, 0, 0, 2)
+
+
 def test_held_and_missing_currency_days(spark, sf0001, odd):
     missing = jobs.missing_fx_requests(spark, sf0001)
     held = jobs.refresh_fx_history(spark, sf0001).filter("year(requested_day) = 2024").count()
