@@ -332,6 +332,11 @@ def trade_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     return _trade.trade_summary(_trade_payloads(spark, source_dir))
 
 
+def trade_request_detail(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Monthly trade of the default product basket by all dimensions."""
+    return _trade.trade_request(_trade_payloads(spark, source_dir))
+
+
 def trade_by_product_month(spark: SparkSession, source_dir: str) -> DataFrame:
     """Monthly trade per product code and direction."""
     return _trade.trade_by_product_month(_trade_payloads(spark, source_dir))
@@ -396,6 +401,11 @@ def approx_match_probe_faces(spark: SparkSession, source_dir: str) -> DataFrame:
     return out.drop("candidates")
 
 
+def group_unknown_faces(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Unmatched probe faces grouped by person, so that each stranger needs naming only once."""
+    return _faces.group_unknown_faces(*_faces_in(spark, source_dir), tolerance=FACE_TOLERANCE)
+
+
 def gallery_match_report(spark: SparkSession, source_dir: str) -> DataFrame:
     """Combined report of gallery images, probe faces and faceless probes."""
     return _faces.gallery_match_report(*_faces_in(spark, source_dir), tolerance=FACE_TOLERANCE)

@@ -6,9 +6,10 @@ from .aggregates import (
     group_stats,
     last_non_null,
 )
+from .components import connected_components
 from .joins import as_of_days, interval_lookup
 from .ordering import first_per_key, forward_fill, latest_per_key, number_rows, union_keep_first, upsert_latest
-from .quantiles import exact_quantiles, quantiles_by_histogram
+from .quantiles import exact_quantiles, quantiles_by_histogram, stored_values
 from .reshape import (
     cell,
     col_index,
@@ -30,6 +31,7 @@ __all__ = [
     "cell",
     "col_index",
     "conform",
+    "connected_components",
     "date_spine",
     "day_sequence",
     "distinct_concat",
@@ -51,6 +53,7 @@ __all__ = [
     "region",
     "schedule_slip",
     "split_income_expense",
+    "stored_values",
     "union_keep_first",
     "upsert_latest",
 ]

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions import display_name, euclidean_distance, file_name, file_stem, match_score
-from ..operators import union_keep_first
+from ..operators import connected_components, stored_values, union_keep_first
 
 NAME_PARTS = ["suffix", "first_name", "middle_name", "last_name", "gen_suffix"]
 DEFAULT_TOLERANCE = 0.5
@@ -119,22 +119,25 @@ def _distances(p: np.ndarray, g: np.ndarray, pi: np.ndarray, gi: np.ndarray) ->
 
 
 def _score_block(tolerance: float):
+    """Pairs of two blocks within `tolerance` plus the radius of either side."""
+
     def score(probes: pd.DataFrame, gallery: pd.DataFrame) -> pd.DataFrame:
         cols = ["item_id", "position", "gallery_item_id", "label", "distance"]
         if probes.empty or gallery.empty:
             return pd.DataFrame(columns=cols)
         p = np.array(probes["vector"].tolist(), dtype=float)
-        g = np.array(gallery["vector"].tolist(), dtype=float)
+        g = np.array(gallery["enrolled"].tolist(), dtype=float)
         # Squared distances as |p|^2 + |g|^2 - 2 p.g: one probes x gallery matrix, never a
         # probes x gallery x dimensions array. The slack covers rounding in the expansion;
         # candidates are then measured directly and cut at the tolerance.
         pp = (p * p).sum(axis=1)[:, None]
         gg = (g * g).sum(axis=1)[None, :]
         d2 = pp + gg - 2.0 * (p @ g.T)
-        pi, gi = np.nonzero(d2 <= tolerance * tolerance + 1e-9 * (pp + gg) + 1e-12)
+        rp, rg = probes["radius"].to_numpy(dtype=float), gallery["enrolled_radius"].to_numpy(dtype=float)
+        pi, gi = np.nonzero(d2 <= (tolerance + rp[:, None] + rg[None, :]) ** 2 + 1e-9 * (pp + gg) + 1e-12)
         slices = range(0, len(pi), MEASURED_PAIRS)
         dist = np.concatenate([np.zeros(0), *(_distances(p, g, pi[i : i + MEASURED_PAIRS], gi[i : i + MEASURED_PAIRS]) for i in slices)])
-        keep = dist <= tolerance
+        keep = dist <= tolerance + rp[pi] + rg[gi]
         pi, gi, dist = pi[keep], gi[keep], dist[keep]
         return pd.DataFrame(
             {
@@ -155,8 +158,11 @@ def exact_pairs_within(probes: DataFrame, gallery: DataFrame, tolerance: float,
 
     Each side is hashed into enough blocks to keep a block under `block` faces; probe rows
     are copied once per gallery block and gallery rows once per probe block, and each
-    (probe block, gallery block) cell is scored in one task.
+    (probe block, gallery block) cell is scored in one task. If both sides have a `radius`, they are
+    balls around their vectors, and pairs whose balls come within the tolerance are returned.
     """
+    balls = "radius" in probes.columns and "radius" in gallery.columns
+    radius = F.col("radius") if balls else F.lit(0.0)
     n_p = probes.count()
     n_g = gallery.count()
     bp = max(1, math.ceil(n_p / block))
@@ -165,13 +171,15 @@ def exact_pairs_within(probes: DataFrame, gallery: DataFrame, tolerance: float,
         "item_id",
         "position",
         "vector",
+        radius.alias("radius"),
         F.pmod(F.xxhash64("item_id", "position"), F.lit(bp)).alias("_pb"),
         F.explode(F.sequence(F.lit(0), F.lit(bg - 1))).alias("_gb"),
     )
     g = gallery.select(
         "gallery_item_id",
         "label",
-        "vector",
+        F.col("vector").alias("enrolled"),
+        radius.alias("enrolled_radius"),
         F.pmod(F.xxhash64("gallery_item_id"), F.lit(bg)).alias("_gb"),
         F.explode(F.sequence(F.lit(0), F.lit(bp - 1))).alias("_pb"),
     )
@@ -260,6 +268,68 @@ def match_probe_faces(
     return label_probes(probes.drop("vector"), pairs).select(*MATCH_COLUMNS)
 
 
+def _near_groups(faces: DataFrame, tolerance: float) -> DataFrame:
+    """Links `a`, `b` between groups that have faces within the tolerance. `faces`: group, vector.
+
+    Each group lies in a ball around its mean. Only groups whose balls come within the tolerance are looked at
+    further, and of those only the faces that are near enough to the other ball.
+    """
+    n_dims = faces.select(F.max(F.size("vector"))).first()[0] or 0
+    centres = faces.groupBy("group").agg(F.array(*[F.avg(F.get("vector", i)) for i in range(n_dims)]).alias("centre"))
+    placed = faces.join(centres, "group").withColumn("away", euclidean_distance("vector", "centre"))
+    # Slightly wider than measured, as means and distances are rounded.
+    balls = stored_values(placed.groupBy("group").agg(F.first("centre").alias("vector"), (F.max("away") + 1e-6).alias("radius")), "face-groups")
+    near = exact_pairs_within(
+        balls.select(F.col("group").alias("item_id"), F.lit(1).alias("position"), "vector", "radius"),
+        balls.select(F.col("group").alias("gallery_item_id"), F.lit("").alias("label"), "vector", "radius"),
+        tolerance,
+    ).filter("item_id < gallery_item_id")
+    near = stored_values(near.select(F.col("item_id").alias("a"), F.col("gallery_item_id").alias("b")), "near-groups")
+
+    def side(own: str, other: str) -> DataFrame:
+        ball = balls.select(F.col("group").alias(other), F.col("vector").alias("centre"), "radius")
+        members = near.join(faces.select(F.col("group").alias(own), "vector"), own).join(ball, other)
+        inside = euclidean_distance("vector", "centre") <= F.col("radius") + tolerance
+        return members.filter(inside).select("a", "b", F.col("vector").alias(f"face_{own}"))
+
+    pairs = side("a", "b").join(side("b", "a"), ["a", "b"])
+    return pairs.filter(euclidean_distance("face_a", "face_b") <= tolerance).select("a", "b").distinct()
+
+
+def group_faces(faces: DataFrame, tolerance: float = DEFAULT_TOLERANCE) -> DataFrame:
+    """Add `group`, the same for all faces that are linked over any number of steps of at most `tolerance`.
+
+    Most links are found by hashing, which gives preliminary groups. Hashing can miss links, so the groups are
+    compared exactly as balls (see `_near_groups`): far fewer comparisons than all pairs of faces, and none lost.
+    `faces` has a `vector`; a group is named by one of its faces, with an arbitrary number.
+    """
+    faces = stored_values(faces.withColumn("face", F.monotonically_increasing_id()), "faces")
+    hashed = approx_pairs_within(
+        faces.select(F.col("face").alias("item_id"), F.lit(1).alias("position"), "vector"),
+        faces.select(F.col("face").alias("gallery_item_id"), F.lit("").alias("label"), "vector"),
+        tolerance,
+    )
+
+    def joined(column: str, links: DataFrame) -> DataFrame:
+        found = connected_components(links).withColumnsRenamed({"node": column, "component": "_component"})
+        return faces.join(found, column, "left").withColumn("group", F.coalesce("_component", column)).drop("_component")
+
+    faces = stored_values(joined("face", hashed.select(F.col("item_id").alias("a"), F.col("gallery_item_id").alias("b"))), "grouped-faces")
+    return joined("group", _near_groups(faces, tolerance)).drop("face")
+
+
+def group_unknown_faces(items: DataFrame, people: DataFrame, tolerance: float = DEFAULT_TOLERANCE) -> DataFrame:
+    """Unmatched probe faces grouped by person: each face with the first face of its group, and the group's faces and images."""
+    unknown = match_probe_faces(items, people, tolerance).filter("status = 'unknown'").select("item_id", "position")
+    faces = probe_faces(items).select("item_id", "position", "path", "vector").join(unknown, ["item_id", "position"])
+    grouped = stored_values(group_faces(faces, tolerance).drop("vector"), "unknown-faces")
+    groups = grouped.groupBy("group").agg(
+        F.min(F.struct("item_id", "position")).alias("_first"), F.count("*").alias("n_faces"), F.count_distinct("item_id").alias("n_images")
+    )
+    first = [F.col("_first.item_id").alias("group_item_id"), F.col("_first.position").alias("group_position")]
+    return grouped.join(groups, "group").select("item_id", "position", "path", *first, "n_faces", "n_images")
+
+
 def gallery_match_report(items: DataFrame, people: DataFrame, tolerance: float = DEFAULT_TOLERANCE) -> DataFrame:
     """One row per gallery image, probe face and faceless probe; gallery rows win a key clash."""
     enrolled = enroll_gallery(items, people)
