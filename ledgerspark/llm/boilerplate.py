@@ -5,13 +5,14 @@ menus and footers count as site text, and an article goes before text outside it
 forms that would make most of a page site text are not believed, as many pages wrap all they hold
 in a form or a "widget".
 
-The text that a site repeats tells its boilerplate, on every page. The word streams of all pages of
-a host are taken together, and their suffixes are grouped as deep as the shortest repeat that
-counts: suffixes that agree so far form one interval of the suffix array, and an interval with
-suffixes of several different pages is a repeated run. Marked menus and footers take part, so a page
-without markup learns from its neighbours. Blocks mostly covered by repeated runs go; unique blocks
-stay. Marked text that mostly repeats is a copy of an article and stays whole. Intervals are grouped
-by host and prefix, so no task holds the array of a whole host.
+The text that a site repeats tells its boilerplate, on every page. The sentences of all pages of a
+host are taken together as one stream of tokens, and its suffixes are grouped by their first token:
+one group is an interval of the suffix array, and an interval with suffixes of several different pages
+is a repeated run. A run is boilerplate only if its place repeats too, counted in blocks from the start
+or from the end of the page, on most pages of the host: a quotation that some articles share stands here in one and there in
+another, and stays. Blocks mostly covered by boilerplate go. Marked text that mostly repeats is a copy
+of an article and stays whole. Intervals are grouped by host and token, so no task holds the array of a
+whole host, and only hashes move.
 
 Defined cases: a null or empty page, or one without text, gives an empty text; copies of a page
 count as one page when repeats are counted; repeated rows each get their text. A null or odd URL
@@ -39,6 +40,8 @@ _TAG = re.compile(
 _MARK = re.compile(r"""\b(class|id|role|itemprop|hidden|aria-hidden|style)\b(?:\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+))?""", re.I)
 #: Elements whose text never is page text.
 _SILENT = frozenset("script style title template noscript iframe svg math select button textarea object audio video canvas".split())
+#: Those of them that browsers read to the end of the page if they are never closed.
+_RAW = frozenset("script style title textarea".split())
 #: Elements that end a block of text.
 _BLOCKS = frozenset(
     "address article aside blockquote body center dd details dialog div dl dt fieldset figcaption figure footer form h1 h2 h3 h4 h5 h6"
@@ -137,7 +140,7 @@ def _cut(page: str, doubted: set[str], spared: set[int]) -> tuple[list[tuple[int
         if name in _SILENT:
             if not closing and not attributes.endswith("/"):
                 end = re.compile(rf"</{name}\b[^>]*>", re.I).search(page, at)
-                at = end.end() if end else size
+                at = end.end() if end else size if name in _RAW else at
             continue
         if name == "br":
             pieces.append(" ")
@@ -173,42 +176,55 @@ def _blocks(pages: pa.Array) -> pa.Array:
     return pa.array(rows, pa.list_(pa.struct([("kind", pa.int32()), ("text", pa.string())])))
 
 
-def repeated_blocks(blocks: DataFrame, least_words: int = 6, least_pages: int = 3, covered: float = 0.5) -> DataFrame:
-    """Blocks mostly covered by runs of words that several pages of their host have.
+def repeated_blocks(blocks: DataFrame, least_pages: int = 3, covered: float = 0.5) -> DataFrame:
+    """Blocks mostly covered by sentences that most pages of their host, and at least some, have in the same place.
 
-    `blocks`: host, page, body, block, text. Pages with equal `body` count as one. A block
-    shorter than `least_words` is a run of its own. Returns page and block.
+    What several pages have in marked menus goes from unmarked text as well, wherever it stands.
+    `blocks`: host, page, body, block, n_blocks, kind, text. Pages with equal `body` count as one. Returns page and block.
     """
-    words = blocks.withColumn("words", F.split(F.lower("text"), " "))
-    starts = F.sequence(F.lit(0), F.greatest(F.size("words") - least_words, F.lit(0)))
-    suffixes = words.select(
-        "page", "body", "block", F.size("words").alias("n_words"),
-        F.posexplode(F.transform(starts, lambda i: F.xxhash64("host", F.slice("words", i + 1, least_words)))).alias("at", "prefix"),
-    )
-    # First by page as well: a prefix on a third of all pages is then spread over many tasks.
-    pages = suffixes.select("prefix", "body").distinct().groupBy("prefix").count()
-    intervals = pages.filter(F.col("count") >= least_pages).select("prefix")
-    found = suffixes.join(intervals, "prefix")
-    reached = F.transform(F.collect_set("at"), lambda i: F.sequence(i, i + least_words - 1))
-    blocks = found.groupBy("page", "block", "n_words").agg(F.array_distinct(F.flatten(reached)).alias("reached"))
-    return blocks.filter(F.least(F.size("reached"), "n_words") >= covered * F.col("n_words")).select("page", "block")
-
-
-def extract_main_text(pages: DataFrame, least_words: int = 6, least_pages: int = 3) -> DataFrame:
+    sentences = F.split(F.lower("text"), r"(?<=[.!?\u3002]) ")
+    tokens = F.transform(sentences, lambda s: F.struct(F.xxhash64("host", s).alias("token"), F.length(s).alias("size")))
+    from_end = (F.col("n_blocks") - F.col("block")).alias("from_end")
+    suffixes = blocks.select("host", "page", "body", "block", "kind", from_end, F.length("text").alias("length"), F.inline(tokens))
+    places = ("block", "from_end")
+    ends = [f(c).alias(f"{c}_{f.__name__}") for c in places for f in (F.min, F.max)]
+    # First by page as well: a token on a third of all pages is then spread over many tasks.
+    by_page = suffixes.groupBy("host", "token", "body").agg(F.max((F.col("kind") == SITE).cast("int")).alias("in_menu"), *ends)
+    ends = [f(f"{c}_{f.__name__}").alias(f"{c}_{f.__name__}") for c in places for f in (F.min, F.max)]
+    intervals = by_page.groupBy("host", "token").agg(F.count("*").alias("n_pages"), F.sum("in_menu").alias("n_menus"), *ends)
+    in_place = (F.col("block_min") == F.col("block_max")) | (F.col("from_end_min") == F.col("from_end_max"))
+    hosts = blocks.select("host", "body").distinct().groupBy("host").agg(F.count("*").alias("n_bodies"))
+    common = 2 * F.col("n_pages") > F.col("n_bodies")
+    several = intervals.filter(F.col("n_pages") >= least_pages).join(hosts, "host")
+    runs = several.select("token", (common & in_place).alias("common"), (F.col("n_menus") >= least_pages).alias("menu")).filter("common OR menu")
+    found = suffixes.join(runs, "token").filter(F.col("common") | (F.col("kind") == OPEN))
+    reached = found.groupBy("page", "block", "length").agg(F.sum("size").alias("reached"))
+    return reached.filter(F.col("reached") >= covered * F.col("length")).select("page", "block")
+
+
+def _text_kind(blocks: Column) -> Column:
+    """The strictest kind that still holds half of the page's text: a small marked article does not stand for a long page."""
+
+    def size(least: int) -> Column:
+        return F.aggregate(blocks, F.lit(0), lambda n, b: n + F.when(b["kind"] >= least, F.length(b["text"])).otherwise(0))
+
+    return F.coalesce(*[F.when((size(k) > 0) & (2 * size(k) >= size(OPEN)), k) for k in (ARTICLE, MAIN, CONTENT)], F.lit(OPEN))
+
+
+def extract_main_text(pages: DataFrame, least_pages: int = 3) -> DataFrame:
     """Main text of each page. `pages`: page_id, url, html. Returns page_id, url, text."""
     host = F.coalesce(F.lower(F.regexp_extract("url", r"^[a-zA-Z][\w+.-]*://([^/?#]*)", 1)), F.lit(""))
     cut = pages.select("page_id", "url", host.alias("host"), F.xxhash64("page_id", "url", "html").alias("page"), _blocks(text_or_empty("html")).alias("blocks"))
-    best = F.array_max(F.transform("blocks", lambda b: b["kind"]))
-    parsed = staged(cut.withColumn("best", best), "page-blocks")
+    parsed = staged(cut.withColumn("best", _text_kind(F.col("blocks"))), "page-blocks")
     # Copies of one article under different menus count as one page.
     own = F.filter("blocks", lambda b: b["kind"] > SITE)
     body = F.when(F.size(own) > 0, F.xxhash64(own)).otherwise(F.xxhash64("blocks"))
-    streams = parsed.select("host", "page", body.alias("body"), F.posexplode("blocks").alias("block", "b"))
-    streams = streams.select("host", "page", "body", "block", "b.text")
-    dropped = repeated_blocks(streams, least_words, least_pages).groupBy("page").agg(F.collect_set("block").alias("dropped"))
+    streams = parsed.select("host", "page", body.alias("body"), F.size("blocks").alias("n_blocks"), F.posexplode("blocks").alias("block", "b"))
+    streams = streams.select("host", "page", "body", "block", "n_blocks", "b.*")
+    dropped = repeated_blocks(streams, least_pages).groupBy("page").agg(F.collect_set("block").alias("dropped"))
     judged = parsed.join(dropped, "page", "left").withColumn("dropped", F.coalesce("dropped", F.array().cast("array<int>")))
-    chosen = F.filter("blocks", lambda b: b["kind"] == F.col("best"))
-    unique = F.filter("blocks", lambda b, i: (b["kind"] == F.col("best")) & ~F.array_contains("dropped", i))
+    chosen = F.filter("blocks", lambda b: b["kind"] >= F.col("best"))
+    unique = F.filter("blocks", lambda b, i: (b["kind"] >= F.col("best")) & ~F.array_contains("dropped", i))
 
     def text(blocks: Column) -> Column:
         return F.array_join(F.transform(blocks, lambda b: b["text"]), "\n")

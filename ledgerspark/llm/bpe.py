@@ -38,6 +38,7 @@ class BytePairEncoder:
     def __init__(self, ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN) -> None:
         self.split = regex.compile(pattern)
         self.tokens = {i: t for t, i in ranks.items()}
+        self.whole = {t: np.int32(i).tobytes() for t, i in ranks.items()}
         self.byte_ids = np.array([ranks[bytes([b])] for b in range(256)], np.int64)
         pairs = {
             (ranks[t[:i]] << 32) | ranks[t[i:]]: r
@@ -58,10 +59,12 @@ class BytePairEncoder:
 
     def merge(self, pieces: list[bytes]) -> list[bytes]:
         """Token ids of each piece, as the bytes of an int32 array."""
-        out: list[bytes] = [b""] * len(pieces)
+        # A piece that is a token itself needs no merging.
+        out: list[bytes] = [self.whole.get(piece, b"") for piece in pieces]
         by_width: dict[int, list[int]] = {}
         for i, piece in enumerate(pieces):
-            by_width.setdefault(1 << max(1, (len(piece) - 1).bit_length()), []).append(i)
+            if not out[i]:
+                by_width.setdefault(1 << max(1, (len(piece) - 1).bit_length()), []).append(i)
         for width, members in by_width.items():
             step = max(1, _NODES // width)
             for start in range(0, len(members), step):

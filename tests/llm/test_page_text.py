@@ -26,3 +26,22 @@ def test_repeated_runs_go_from_marked_articles_but_copies_stay(spark):
     rows = {r["page_id"]: r["text"] for r in extract_main_text(spark.createDataFrame(pages, "page_id long, url string, html string")).collect()}
     assert all(rows[i] == " ".join(f"word{i}x{j}" for j in range(20)) for i in range(4))
     assert all(rows[10 + i] == "The same article on several pages of a site" for i in range(4))
+
+
+def test_shared_quotations_teasers_and_unclosed_buttons_cost_no_text(spark):
+    quotation = "All that glitters is not gold, as the old saying of the sea has it."
+    pages = []
+    for i in range(4):
+        own = [f"Paragraph {j} of article {i} tells something new." for j in range(5)]
+        own.insert(i + 1, quotation)
+        pages.append((i, "http://a.example/", "<nav>Menu</nav><article>" + "".join(f"<p>{t}</p>" for t in own) + "<p>Read on.</p>" * (2 * i) + "</article>"))
+    long = "The page itself has a long text that nobody has marked. " * 5
+    pages.append((4, "http://b.example/", f"<div>{long}</div><article>Teaser card</article>"))
+    pages.append((5, "http://c.example/", "<p>Before</p><button>Press<p>After the button that nobody closed</p>"))
+    pages += [(6, None, None), (7, "http://c.example/", "<script>never closed <p>no text</p>"), (8, "x", "<div>" * 300 + "deep" + "word " * 200_000)]
+    rows = {r["page_id"]: r["text"] for r in extract_main_text(spark.createDataFrame(pages, "page_id long, url string, html string")).collect()}
+    for i in range(4):
+        assert quotation in rows[i].split("\n") and rows[i].count("tells something new") == 5
+    assert rows[4] == f"{long.strip()}\nTeaser card"
+    assert rows[5].startswith("Before") and rows[5].endswith("After the button that nobody closed")
+    assert (rows[6], rows[7], len(rows[8].split())) == ("", "", 200_000)
