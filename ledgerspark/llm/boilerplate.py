@@ -60,6 +60,8 @@ _SITE_WORDS = frozenset(
 _CONTENT_WORDS = frozenset("article articlebody content entry post story".split())
 _ALL_WORDS = _SITE_WORDS | {"header", "<form>"}
 SITE, OPEN, CONTENT, MAIN, ARTICLE = range(5)
+#: Most rows of numbers to send to all executors.
+_FEW_ROWS = 500_000
 
 
 def _kind(name: str, attributes: str, outer: int, doubted: frozenset[str] | set[str] = frozenset()) -> int | frozenset[str]:
@@ -176,11 +178,18 @@ def _blocks(pages: pa.Array) -> pa.Array:
     return pa.array(rows, pa.list_(pa.struct([("kind", pa.int32()), ("text", pa.string())])))
 
 
+def _sent_if_few(rows: DataFrame, name: str) -> DataFrame:
+    """A stored table to join with, sent to all executors if it is small, so that the other side need not move."""
+    rows = staged(rows, name)
+    return F.broadcast(rows) if rows.count() <= _FEW_ROWS else rows
+
+
 def repeated_blocks(blocks: DataFrame, least_pages: int = 3, covered: float = 0.5) -> DataFrame:
-    """Blocks mostly covered by sentences that most pages of their host, and at least some, have in the same place.
+    """Blocks mostly covered by sentences that most pages of their host, and at least `least_pages`, have in the same place.
 
     What several pages have in marked menus goes from unmarked text as well, wherever it stands.
-    `blocks`: host, page, body, block, n_blocks, kind, text. Pages with equal `body` count as one. Returns page and block.
+    `blocks`: host, page, body, block, n_blocks, kind, text. Pages with equal `body` count as one. Returns page and block
+    of those that are no menus themselves.
     """
     sentences = F.split(F.lower("text"), r"(?<=[.!?\u3002]) ")
     tokens = F.transform(sentences, lambda s: F.struct(F.xxhash64("host", s).alias("token"), F.length(s).alias("size")))
@@ -197,7 +206,7 @@ def repeated_blocks(blocks: DataFrame, least_pages: int = 3, covered: float = 0.
     common = 2 * F.col("n_pages") > F.col("n_bodies")
     several = intervals.filter(F.col("n_pages") >= least_pages).join(hosts, "host")
     runs = several.select("token", (common & in_place).alias("common"), (F.col("n_menus") >= least_pages).alias("menu")).filter("common OR menu")
-    found = suffixes.join(runs, "token").filter(F.col("common") | (F.col("kind") == OPEN))
+    found = suffixes.filter(F.col("kind") > SITE).join(_sent_if_few(runs, "site-runs"), "token").filter(F.col("common") | (F.col("kind") == OPEN))
     reached = found.groupBy("page", "block", "length").agg(F.sum("size").alias("reached"))
     return reached.filter(F.col("reached") >= covered * F.col("length")).select("page", "block")
 
@@ -219,10 +228,10 @@ def extract_main_text(pages: DataFrame, least_pages: int = 3) -> DataFrame:
     # Copies of one article under different menus count as one page.
     own = F.filter("blocks", lambda b: b["kind"] > SITE)
     body = F.when(F.size(own) > 0, F.xxhash64(own)).otherwise(F.xxhash64("blocks"))
-    streams = parsed.select("host", "page", body.alias("body"), F.size("blocks").alias("n_blocks"), F.posexplode("blocks").alias("block", "b"))
+    streams = parsed.select(F.xxhash64("host").alias("host"), "page", body.alias("body"), F.size("blocks").alias("n_blocks"), F.posexplode("blocks").alias("block", "b"))
     streams = streams.select("host", "page", "body", "block", "n_blocks", "b.*")
     dropped = repeated_blocks(streams, least_pages).groupBy("page").agg(F.collect_set("block").alias("dropped"))
-    judged = parsed.join(dropped, "page", "left").withColumn("dropped", F.coalesce("dropped", F.array().cast("array<int>")))
+    judged = parsed.join(_sent_if_few(dropped, "site-blocks"), "page", "left").withColumn("dropped", F.coalesce("dropped", F.array().cast("array<int>")))
     chosen = F.filter("blocks", lambda b: b["kind"] >= F.col("best"))
     unique = F.filter("blocks", lambda b, i: (b["kind"] >= F.col("best")) & ~F.array_contains("dropped", i))
 
