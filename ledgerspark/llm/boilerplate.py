@@ -195,6 +195,9 @@ def repeated_blocks(blocks: DataFrame, least_pages: int = 3, covered: float = 0.
     tokens = F.transform(sentences, lambda s: F.struct(F.xxhash64("host", s).alias("token"), F.length(s).alias("size")))
     from_end = (F.col("n_blocks") - F.col("block")).alias("from_end")
     suffixes = blocks.select("host", "page", "body", "block", "kind", from_end, F.length("text").alias("length"), F.inline(tokens))
+    # Nearly all sentences are unique: a count of hashes rules them out before anything else moves.
+    often = suffixes.groupBy("token").count().filter(F.col("count") >= least_pages).select("token")
+    suffixes = suffixes.join(_sent_if_few(often, "site-tokens"), "token")
     places = ("block", "from_end")
     ends = [f(c).alias(f"{c}_{f.__name__}") for c in places for f in (F.min, F.max)]
     # First by page as well: a token on a third of all pages is then spread over many tasks.
