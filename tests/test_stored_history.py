@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from ledgerspark import jobs
 from ledgerspark.operators import latest_per_key
 from ledgerspark.plans import fx, ledger, trade, weather
-from ledgerspark.plans.clustering import cluster_entries
+from ledgerspark.plans.clustering import cluster_entries, fit_centres
 from ledgerspark.sources import history
 from ledgerspark.sources.html import table_grid
 from ledgerspark.streaming import ingest
@@ -156,3 +156,10 @@ def test_centres_settle_even_after_a_short_fit(spark):
     distances = ((found[["x", "y"]].to_numpy()[:, None] - centres) ** 2).sum(2)
     own = distances[range(len(found)), found["cluster"]]
     assert (own <= distances.min(1) + 1e-9).all()
+
+
+def test_centres_do_not_depend_on_the_order_of_rows(spark):
+    data = spark.range(3000).select("id", (F.rand(5) * 1e6).alias("x"), F.sin("id").alias("y"))
+    data = spark.createDataFrame(data.collect(), data.schema)
+    fits = [fit_centres(rows, ["id"], ["x", "y"], k=4) for rows in (data.orderBy("id"), data.orderBy(F.desc("x")).repartition(7))]
+    assert fits[0] == fits[1]
