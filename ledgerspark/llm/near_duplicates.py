@@ -15,8 +15,9 @@
 
 Within a bucket, documents are compared with leaders in place of all with all. First each takes its most
 similar leader; what this links needs no more comparisons. Buckets that still hold several
-components go on with further leaders, more of them in each step, until every member has led. So no
-link between components is missed, while members of one component are never compared again.
+components go on with further leaders, more of them in each step, until every member has led; in a
+small bucket all lead at once. So no link between components is missed, while members of one
+component are never compared again.
 
 Defined cases: a text of one to four words is one shingle; a text without words is linked with
 nothing. Rows with a null id get a component of null and are kept. Repeated rows with one id share
@@ -41,7 +42,7 @@ BANDS, ROWS, SKETCH_BITS, SET_BITS = 32, 4, 512, 1024
 #: By how much a sketch may understate a similarity: over four standard errors of its estimate.
 SKETCH_MARGIN = 0.2
 #: Shingles of a block of sets, which bounds the memory of a comparison.
-_BLOCK = 1 << 19
+_BLOCK = 1 << 17
 _SPACE = np.zeros(256, bool)
 _SPACE[[9, 10, 11, 12, 13, 32]] = True
 _LOWER = np.arange(256, dtype=np.uint8)
@@ -177,26 +178,33 @@ def _blocks(members: DataFrame) -> DataFrame:
     return homes.join(parts, "home").select("id", F.xxhash64("home", F.pmod(F.xxhash64("id"), "parts")).alias("block"))
 
 
-def _leaders(members: DataFrame, led: int, parts: int) -> DataFrame:
-    """One new leader for each part of each bucket: the smallest id that has not led yet."""
-    part = F.pmod(F.xxhash64("id"), F.lit(parts))
-    if led == 0:
-        return members.groupBy("bucket").agg(F.min("id").alias("leader"))
-    return members.filter("NOT led").groupBy("bucket", part.alias("part")).agg(F.min("id").alias("leader")).drop("part")
+def _similar(members: DataFrame, heads: DataFrame, percent: int) -> DataFrame:
+    """Pairs of a member and a leader of its bucket that may reach the similarity: a, b, differing."""
+    names = {"id": "leader", "component": "leader_component", "n_shingles": "leader_size", "sketch": "leader_sketch"}
+    heads = heads.select("bucket", *names).withColumnsRenamed(names)
+    # The smaller set must make up the share of the larger one.
+    sizes = 100 * F.least("n_shingles", "leader_size") >= percent * F.greatest("n_shingles", "leader_size")
+    pairs = members.join(heads, "bucket").filter("component != leader_component AND (NOT leads OR id > leader)").filter(sizes)
+    pairs = pairs.withColumn("differing", _differing_bits("sketch", "leader_sketch", 0, SKETCH_BITS))
+    pairs = pairs.filter(F.col("differing") <= most_differing_bits(percent / 100 - SKETCH_MARGIN))
+    # Sets of this similarity have at most so many shingles that only one of them holds.
+    apart = _differing_bits("sketch", "leader_sketch", SKETCH_BITS, SKETCH_BITS + SET_BITS)
+    pairs = pairs.filter((100 + percent) * apart <= (100 - percent) * (F.col("n_shingles") + F.col("leader_size")))
+    return pairs.select(F.greatest("id", "leader").alias("a"), F.least("id", "leader").alias("b"), "differing")
 
 
-def link_similar(signatures: DataFrame, docs: DataFrame, percent: int = 75, parts: int = 32) -> DataFrame:
+def link_similar(signatures: DataFrame, docs: DataFrame, percent: int = 75, leaders: int = 64) -> DataFrame:
     """Component of each linked id: node, component.
 
     `signatures`: id, n_shingles, bands, sketch of distinct sets; `docs`: doc_id, text, whose full sets confirm.
+    About `leaders` members of a bucket lead at first, and 16 times as many in each further step.
     """
     members = signatures.select("id", "n_shingles", F.explode("bands").alias("bucket"))
-    shared = members.groupBy("bucket").agg(F.count("*").alias("n")).filter("n > 1")
+    shared = members.groupBy("bucket").agg(F.count("*").alias("n"), F.min("id").alias("first")).filter("n > 1")
     members = staged(members.join(shared, "bucket"), "near-buckets")
     blocks = staged(_blocks(members), "near-blocks")
     sets = docs.join(blocks.select(F.col("id").alias("doc_id")), "doc_id", "left_semi").dropDuplicates(["doc_id"])
     sets = staged(sets.select(F.col("doc_id").alias("id"), _packed_sets(text_or_empty("text")).alias("shingles")), "near-sets")
-    members = staged(members.drop("n").join(signatures.select("id", "sketch"), "id"), "near-members")
 
     def confirmed(pairs: DataFrame) -> DataFrame:
         for side in "ab":
@@ -207,42 +215,33 @@ def link_similar(signatures: DataFrame, docs: DataFrame, percent: int = 75, part
         needed = needed.select(*between, "id", F.lit(None).cast("long").alias("other"), "shingles")
         rows = needed.union(pairs.select(*between, "a", "b", F.lit(None).cast("binary")))
         rows = rows.repartition(*between).sortWithinPartitions(*between, F.col("other").isNotNull())
-        return rows.mapInArrow(lambda batches: _compare_blocks(batches, percent), "a long, b long")
-
-    furthest = most_differing_bits(percent / 100 - SKETCH_MARGIN)
-    links, components, step = None, None, 0
-    members = members.withColumns({"component": F.col("id"), "led": F.lit(False)})
+        return staged(rows.mapInArrow(lambda batches: _compare_blocks(batches, percent), "a long, b long"), "near-links")
+
+    # First each member is compared with the most similar of its buckets' first members alone.
+    members = members.join(signatures.select("id", "sketch"), "id").withColumns({"component": F.col("id"), "leads": F.col("id") == F.col("first")})
+    members = staged(members.drop("n", "first"), "near-members")
+    nearest = _similar(members, members.filter("leads"), percent).groupBy("a").agg(F.min(F.struct("differing", "b"))["b"].alias("b"))
+    components = staged(connected_components(confirmed(nearest)), "near-components")
+    members, news = members.drop("leads").withColumn("led", F.lit(False)), components
     while True:
-        leaders = staged(_leaders(members, step, parts), "near-leaders")
-        if leaders.isEmpty():
-            break
-        heads = members.select(
-            "bucket", *[F.col(c).alias(f"leader{e}") for c, e in (("id", ""), ("component", "_component"), ("n_shingles", "_size"), ("sketch", "_sketch"))]
-        )
-        pairs = members.join(heads.join(leaders, ["bucket", "leader"]), "bucket").filter("component != leader_component")
-        # The smaller set must make up the share of the larger one.
-        pairs = pairs.filter(100 * F.least("n_shingles", "leader_size") >= percent * F.greatest("n_shingles", "leader_size"))
-        pairs = pairs.withColumn("differing", _differing_bits("sketch", "leader_sketch", 0, SKETCH_BITS)).filter(F.col("differing") <= furthest)
-        # Sets of this similarity have at most so many shingles that only one of them holds.
-        apart = _differing_bits("sketch", "leader_sketch", SKETCH_BITS, SKETCH_BITS + SET_BITS)
-        pairs = pairs.filter((100 + percent) * apart <= (100 - percent) * (F.col("n_shingles") + F.col("leader_size")))
-        near = pairs.select(F.greatest("id", "leader").alias("a"), F.least("id", "leader").alias("b"), "differing")
-        if step == 0:
-            near = near.groupBy("a").agg(F.min(F.struct("differing", "b"))["b"].alias("b"))
-        found = staged(confirmed(near.select("a", "b").distinct()), "near-links")
-        if links is None or not found.isEmpty():
-            links = found if links is None else links.unionByName(found)
-            components = staged(connected_components(links), "near-components")
-            named = components.withColumnRenamed("node", "id")
+        if news is not None:
+            named = news.withColumnRenamed("node", "id")
             members = members.drop("component").join(named, "id", "left").withColumn("component", F.coalesce("component", "id"))
-        if step:
-            led = leaders.select("bucket", F.col("leader").alias("id"), F.lit(True).alias("now"))
-            members = members.join(led, ["bucket", "id"], "left").withColumn("led", F.col("led") | F.coalesce("now", F.lit(False))).drop("now")
-            parts *= 8
-        several = members.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high")).filter("low < high").select("bucket")
-        members = staged(members.join(several, "bucket"), "near-buckets")
-        step += 1
-    return components if components is not None else signatures.select(F.col("id").alias("node"), F.col("id").alias("component")).limit(0)
+        open_buckets = members.groupBy("bucket").agg(
+            F.min("component").alias("low"), F.max("component").alias("high"), F.count_if(~F.col("led")).alias("n")
+        ).filter("low < high AND n > 0").select("bucket", "n")
+        chosen = F.pmod(F.xxhash64("id"), F.ceil(F.col("n") / leaders)) == 0
+        members = staged(members.join(open_buckets, "bucket").withColumn("leads", ~F.col("led") & chosen).drop("n"), "near-members")
+        if members.isEmpty():
+            return components
+        near = _similar(members.filter("NOT led"), members.filter("leads"), percent)
+        found = confirmed(near.select("a", "b").distinct())
+        news = None
+        if not found.isEmpty():
+            known = components.select(F.col("node").alias("a"), F.col("component").alias("b"))
+            news = components = staged(connected_components(known.unionByName(found)), "near-components")
+        members = members.withColumn("led", F.col("led") | F.col("leads")).drop("leads")
+        leaders *= 16
 
 
 def near_duplicate_groups(docs: DataFrame, percent: int = 75) -> DataFrame:

@@ -111,8 +111,10 @@ def test_near_duplicates_of_repeated_rows_and_null_ids(spark):
 
 def test_components_of_a_long_chain(spark):
     links = [(i, i + 1) for i in range(1, 60)] + [(100, 300), (300, 200)]
-    found = {r["node"]: r["component"] for r in connected_components(spark.createDataFrame(links, "a long, b long")).collect()}
-    assert found == {**dict.fromkeys(range(1, 61), 1), **dict.fromkeys((100, 200, 300), 100)}
+    table = spark.createDataFrame(links, "a long, b long").repartition(4)
+    for most in (7, 1 << 20):
+        found = {r["node"]: r["component"] for r in connected_components(table, most).collect()}
+        assert found == {**dict.fromkeys(range(1, 61), 1), **dict.fromkeys((100, 200, 300), 100)}
 
 
 def test_digest_is_of_kept_bytes(spark):
