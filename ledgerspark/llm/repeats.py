@@ -213,16 +213,25 @@ class _Unit:
         return low - doc, high - doc
 
 
+def store_texts(docs: DataFrame, size: int = _ROW_GROUP) -> str:
+    """Write the rows in row groups of about `size` bytes and return their folder.
+
+    Nothing is encoded or compressed, as equal texts would then fill a row group that is far larger once read.
+    """
+    path = work_dir(docs.sparkSession, "repeat-texts")
+    plain = {"compression": "uncompressed", "parquet.enable.dictionary": "false"}
+    docs.write.options(**plain).option("parquet.block.size", size).option("parquet.block.size.row.check.min", 10).parquet(path)
+    return path
+
+
 def remove_repeats(docs: DataFrame, length: int = 100) -> DataFrame:
     """All rows with `removed` (runs of repeated bytes: start, end) and `kept` (the other bytes).
 
     `docs` has doc_id and text besides any other columns.
     """
     spark = docs.sparkSession
-    path = work_dir(spark, "repeat-texts")
     docs = docs.drop("removed", "kept")
-    docs.write.option("parquet.block.size", _ROW_GROUP).option("compression", "zstd").parquet(path)
-    stored = spark.read.schema(docs.schema).parquet(path)
+    stored = spark.read.schema(docs.schema).parquet(store_texts(docs))
 
     def row_groups(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:

@@ -5,10 +5,15 @@ from __future__ import annotations
 import hashlib
 import random
 import re
+from pathlib import Path
+
+import pyarrow.compute as pc
+import pyarrow.parquet as pq
+from pyspark.sql import functions as F
 
 from ledgerspark.llm.components import connected_components
 from ledgerspark.llm.near_duplicates import near_duplicate_groups
-from ledgerspark.llm.repeats import remove_repeats, without_runs
+from ledgerspark.llm.repeats import remove_repeats, store_texts, without_runs
 
 DOCS = "doc_id long, text string, removed string, bucket long"
 
@@ -48,6 +53,16 @@ def test_repeats_equal_brute_force(spark):
     assert found[0].bucket == found[0].doc_id
 
 
+def test_many_equal_texts_fill_several_row_groups(spark):
+    docs = spark.range(20_000).select(F.col("id").alias("doc_id"), F.repeat(F.lit("equal text "), 100).alias("text"))
+    groups = []
+    for path in Path(store_texts(docs.coalesce(1), 1 << 21)).glob("*.parquet"):
+        file = pq.ParquetFile(path)
+        groups += [pc.sum(pc.binary_length(file.read_row_group(i, ["text"])["text"])).as_py() for i in range(file.num_row_groups)]
+    assert sum(groups) == 20_000 * 1100
+    assert len(groups) >= 10 and max(groups) <= 1.2 * (1 << 21)
+
+
 def test_repeats_of_no_rows(spark):
     assert remove_repeats(spark.createDataFrame([], "doc_id long, text string")).count() == 0
 
