@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import ctypes
+
+import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -36,3 +39,14 @@ def text_or_empty(column: str | Column) -> Column:
 def load_file(spark: SparkSession, path: str) -> Broadcast:
     """The bytes of a vocabulary file for all executors; vocabularies have a fixed size."""
     return spark.sparkContext.broadcast(bytes(spark.read.format("binaryFile").load(path).first()["content"]))
+
+
+def release_memory() -> None:
+    """Give freed memory back to the system.
+
+    Python workers outlive their tasks, and what their allocators hold would count against the executor for all later work.
+    """
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # only glibc has it
+    if trim:
+        trim(0)

@@ -35,11 +35,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from ..session import work_dir
-from .common import staged
+from .common import release_memory, staged
 from .rolling import RangeHashes
 
 #: Bytes of the substring that makes an anchor; bytes looked at in one step; bytes of a row group.
-_ANCHOR, _STEP, _ROW_GROUP = 40, 1 << 20, 1 << 24
+_ANCHOR, _STEP, _ROW_GROUP = 40, 1 << 20, 1 << 23
 _HASH_BITS = np.uint64(0xFFFFFFFF00000000)
 _PACKED = "bucket int, unit long, key binary, region binary, doc binary, place binary"
 _FOUND = "unit long, kind int, places binary"
@@ -253,6 +253,8 @@ def remove_repeats(docs: DataFrame, length: int = 100) -> DataFrame:
             for unit, file, group in batch.itertuples(index=False):
                 u = _Unit(Texts(_read(file, group, ["doc_id", "text"])), length)
                 yield _packed(unit, n_buckets, u.anchor[u.first], u.region[u.first], u.doc[u.first], u.first)
+                del u
+                release_memory()
 
     regions = units.repartition(spread).mapInPandas(send_regions, _PACKED)
     settled = staged(regions.groupBy("bucket").applyInPandas(_settle(False), _FOUND), "repeat-regions")
@@ -271,6 +273,8 @@ def remove_repeats(docs: DataFrame, length: int = 100) -> DataFrame:
                 u = _Unit(Texts(_read(file, group, ["doc_id", "text"])), length, known(found))
                 hashes = u.hashes[u.first_strings]
                 yield _packed(unit, n_buckets, hashes, None, u.string_doc[u.first_strings], u.first_strings)
+                del u, hashes
+                release_memory()
 
     strings = with_found(settled).mapInPandas(send_strings, _PACKED)
     settled_strings = strings.groupBy("bucket").applyInPandas(_settle(True), _FOUND)
@@ -295,6 +299,8 @@ def remove_repeats(docs: DataFrame, length: int = 100) -> DataFrame:
                 spans = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
                 columns = [table.column(c) for c in names] + [pa.array(removed, spans), pa.array(kept, pa.binary())]
                 yield from pa.table(columns, [*names, "removed", "kept"]).to_batches(max_chunksize=2000)
+                del table, texts, data, kept, columns
+                release_memory()
 
     schema = docs.withColumns({"removed": F.lit(None).cast("array<struct<start: bigint, end: bigint>>"), "kept": F.lit(None).cast("binary")}).schema
     return with_found(settled.unionByName(settled_strings)).mapInArrow(cut, schema)
