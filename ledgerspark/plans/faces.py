@@ -159,7 +159,8 @@ def exact_pairs_within(probes: DataFrame, gallery: DataFrame, tolerance: float,
     Each side is hashed into enough blocks to keep a block under `block` faces; probe rows
     are copied once per gallery block and gallery rows once per probe block, and each
     (probe block, gallery block) cell is scored in one task. If both sides have a `radius`, they are
-    balls around their vectors, and pairs whose balls come within the tolerance are returned.
+    balls around their vectors, and pairs whose balls come within the tolerance are returned. Block
+    numbers have one type on both sides, or equal ones would be sent to different tasks.
     """
     balls = "radius" in probes.columns and "radius" in gallery.columns
     radius = F.col("radius") if balls else F.lit(0.0)
@@ -172,7 +173,7 @@ def exact_pairs_within(probes: DataFrame, gallery: DataFrame, tolerance: float,
         "position",
         "vector",
         radius.alias("radius"),
-        F.pmod(F.xxhash64("item_id", "position"), F.lit(bp)).alias("_pb"),
+        F.pmod(F.xxhash64("item_id", "position"), F.lit(bp)).cast("int").alias("_pb"),
         F.explode(F.sequence(F.lit(0), F.lit(bg - 1))).alias("_gb"),
     )
     g = gallery.select(
@@ -180,7 +181,7 @@ def exact_pairs_within(probes: DataFrame, gallery: DataFrame, tolerance: float,
         "label",
         F.col("vector").alias("enrolled"),
         radius.alias("enrolled_radius"),
-        F.pmod(F.xxhash64("gallery_item_id"), F.lit(bg)).alias("_gb"),
+        F.pmod(F.xxhash64("gallery_item_id"), F.lit(bg)).cast("int").alias("_gb"),
         F.explode(F.sequence(F.lit(0), F.lit(bp - 1))).alias("_pb"),
     )
     return (

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import tracemalloc
+
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -84,3 +87,15 @@ def test_unknown_faces_of_all_images(spark, sf001):
         for r, g in zip(rows, groups, strict=True)
     }
     assert {(r[0], r[1]): tuple(r[3:]) for r in faces.group_unknown_faces(items, people).collect()} == wanted
+
+
+def test_faces_of_different_blocks_are_compared(spark):
+    rng = np.random.default_rng(6)
+    centres = rng.normal(0, 0.1, (40, 128))
+    vectors = np.array([c + rng.normal(0, 0.02, 128) for c in centres for _ in range(5)])
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "id long, vector array<double>")
+    probes = table.select(F.col("id").alias("item_id"), F.lit(1).alias("position"), "vector")
+    gallery = table.select(F.col("id").alias("gallery_item_id"), F.lit("").alias("label"), "vector")
+    found = {(r.item_id, r.gallery_item_id) for r in faces.exact_pairs_within(probes, gallery, 0.5, block=30).collect()}
+    away = np.sqrt(((vectors[:, None] - vectors[None]) ** 2).sum(2))
+    assert found == {(a, b) for a, b in np.argwhere(away <= 0.5).tolist()}
