@@ -201,26 +201,42 @@ def approx_pairs_within(
 
     Each of `tables` keys says on which side of `bits` random planes through the gallery's centre a
     face lies. Close faces agree on some key almost surely, while unrelated ones agree on one of
-    1,024 by chance: about 2% of all pairs are compared. Only ids meet on the keys; the vectors
-    join the distinct pairs. An empty gallery has no pairs.
+    1,024 by chance: about 2% of all pairs meet. Those are told apart by all planes at once: a face
+    within the tolerance is seen from the centre at a small angle, so few planes lie between the two.
+    Only pairs that pass leave the join, and only to them the vectors are joined. An empty gallery
+    has no pairs.
     """
     means = gallery.select(F.posexplode("vector").alias("i", "x")).groupBy("i").agg(F.avg("x").alias("x")).orderBy("i")
     centre = np.array([r["x"] for r in means.collect()])
     if not len(centre):
         return exact_pairs_within(probes, gallery, tolerance)
-    planes = np.random.default_rng(seed).standard_normal((len(centre), tables * bits))
-
-    @F.pandas_udf("array<long>")
-    def keys(vectors: pd.Series) -> pd.Series:
-        sides = (np.array(vectors.tolist(), dtype=float).reshape(-1, len(centre)) - centre) @ planes > 0
-        packed = sides.reshape(-1, tables, bits) @ (1 << np.arange(bits)) + (np.arange(tables) << bits)
-        return pd.Series(list(packed))
+    n_planes = tables * bits
+    words = math.ceil(n_planes / 64)
+    planes = np.random.default_rng(seed).standard_normal((len(centre), n_planes))
+
+    @F.pandas_udf("keys array<long>, sides array<long>, most int")
+    def hashed(vectors: pd.Series) -> pd.DataFrame:
+        away = np.array(vectors.tolist(), dtype=float).reshape(-1, len(centre)) - centre
+        sides = away @ planes > 0
+        keys = sides.reshape(-1, tables, bits) @ (1 << np.arange(bits)) + (np.arange(tables) << bits)
+        packed = np.packbits(np.pad(sides, ((0, 0), (0, words * 64 - n_planes))), axis=1).view(np.int64)
+        # A plane lies between two faces with the probability angle / pi; five standard deviations are added.
+        sine = tolerance / np.maximum(np.sqrt((away**2).sum(axis=1)), tolerance + 1e-12)
+        share = np.where(sine < 1 - 1e-9, np.arcsin(np.minimum(sine, 1)) / np.pi, 1.0)
+        most = np.ceil(n_planes * share + 5 * np.sqrt(n_planes * share * (1 - share))).astype(np.int32)
+        return pd.DataFrame({"keys": list(keys), "sides": list(packed), "most": most})
+
+    def on_keys(faces: DataFrame, ids: list[str], vector: str, side: str) -> DataFrame:
+        seen = faces.select(*ids, hashed(vector).alias("h"))
+        return seen.select(*ids, F.col("h.most").alias(f"{side}_most"), *[F.get("h.sides", i).alias(f"{side}{i}") for i in range(words)], F.explode("h.keys").alias("key"))
 
     p = probes.filter(F.col("vector").isNotNull()).select("item_id", "position", "vector")
     g = gallery.filter(F.col("vector").isNotNull()).select("gallery_item_id", "label", F.col("vector").alias("enrolled"))
+    between = sum((F.bit_count(F.col(f"p{i}").bitwiseXOR(F.col(f"g{i}"))) for i in range(words)), F.lit(0))
     near = (
-        p.select("item_id", "position", F.explode(keys("vector")).alias("key"))
-        .join(g.select("gallery_item_id", F.explode(keys("enrolled")).alias("key")), "key")
+        on_keys(p, ["item_id", "position"], "vector", "p")
+        .join(on_keys(g, ["gallery_item_id"], "enrolled", "g"), "key")
+        .filter(between <= F.col("p_most"))
         .select("item_id", "position", "gallery_item_id")
         .distinct()
     )

@@ -99,3 +99,13 @@ def test_faces_of_different_blocks_are_compared(spark):
     found = {(r.item_id, r.gallery_item_id) for r in faces.exact_pairs_within(probes, gallery, 0.5, block=30).collect()}
     away = np.sqrt(((vectors[:, None] - vectors[None]) ** 2).sum(2))
     assert found == {(a, b) for a, b in np.argwhere(away <= 0.5).tolist()}
+
+
+def test_few_unlike_faces_are_measured_in_the_approximate_search(spark, monkeypatch):
+    vectors = np.random.default_rng(7).normal(0, 0.09, (1500, 128)).tolist()
+    table = spark.createDataFrame(list(enumerate(vectors)), "id long, vector array<double>")
+    probes = table.select(F.col("id").alias("item_id"), F.lit(1).alias("position"), "vector")
+    gallery = table.select(F.col("id").alias("gallery_item_id"), F.lit("").alias("label"), "vector")
+    # Every pair that is measured counts as near.
+    monkeypatch.setattr(faces, "euclidean_distance", lambda a, b: F.lit(0.0))
+    assert 1500 <= faces.approx_pairs_within(probes, gallery, 0.5).count() < 1600
