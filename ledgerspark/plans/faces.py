@@ -26,9 +26,9 @@ from ..operators import connected_components, stored_values, union_keep_first
 NAME_PARTS = ["suffix", "first_name", "middle_name", "last_name", "gen_suffix"]
 DEFAULT_TOLERANCE = 0.5
 # Largest number of faces per side of one scored block.
-BLOCK_FACES = 4096
-# Candidate pairs measured at a time, which bounds a task's memory where most of a block matches.
-MEASURED_PAIRS = 1 << 16
+BLOCK_FACES = 8192
+# Pairs of a block whose distances are estimated at a time, and candidates measured at a time: both bound a task's memory.
+ESTIMATED_PAIRS, MEASURED_PAIRS = 1 << 20, 1 << 14
 
 CANDIDATE_TYPE = "array<struct<label:string,distance:double>>"
 MATCH_COLUMNS = [
@@ -127,18 +127,25 @@ def _score_block(tolerance: float):
             return pd.DataFrame(columns=cols)
         p = np.array(probes["vector"].tolist(), dtype=float)
         g = np.array(gallery["enrolled"].tolist(), dtype=float)
-        # Squared distances as |p|^2 + |g|^2 - 2 p.g: one probes x gallery matrix, never a
-        # probes x gallery x dimensions array. The slack covers rounding in the expansion;
+        # Squared distances as |p|^2 + |g|^2 - 2 p.g, for some probes at a time: never a matrix of the whole
+        # block, nor a probes x gallery x dimensions array. The slack covers rounding in the expansion;
         # candidates are then measured directly and cut at the tolerance.
-        pp = (p * p).sum(axis=1)[:, None]
-        gg = (g * g).sum(axis=1)[None, :]
-        d2 = pp + gg - 2.0 * (p @ g.T)
+        pp, gg = (p * p).sum(axis=1), (g * g).sum(axis=1)
         rp, rg = probes["radius"].to_numpy(dtype=float), gallery["enrolled_radius"].to_numpy(dtype=float)
-        pi, gi = np.nonzero(d2 <= (tolerance + rp[:, None] + rg[None, :]) ** 2 + 1e-9 * (pp + gg) + 1e-12)
-        slices = range(0, len(pi), MEASURED_PAIRS)
-        dist = np.concatenate([np.zeros(0), *(_distances(p, g, pi[i : i + MEASURED_PAIRS], gi[i : i + MEASURED_PAIRS]) for i in slices)])
-        keep = dist <= tolerance + rp[pi] + rg[gi]
-        pi, gi, dist = pi[keep], gi[keep], dist[keep]
+        found = [(np.zeros(0, dtype=int), np.zeros(0, dtype=int), np.zeros(0))]
+        step = max(1, ESTIMATED_PAIRS // len(g))
+        for start in range(0, len(p), step):
+            some = slice(start, start + step)
+            size = pp[some, None] + gg
+            near = size - 2.0 * (p[some] @ g.T) <= (tolerance + rp[some, None] + rg) ** 2 + 1e-9 * size + 1e-12
+            pi, gi = np.nonzero(near)
+            pi += start
+            for i in range(0, len(pi), MEASURED_PAIRS):
+                a, b = pi[i : i + MEASURED_PAIRS], gi[i : i + MEASURED_PAIRS]
+                dist = _distances(p, g, a, b)
+                keep = dist <= tolerance + rp[a] + rg[b]
+                found.append((a[keep], b[keep], dist[keep]))
+        pi, gi, dist = map(np.concatenate, zip(*found, strict=True))
         return pd.DataFrame(
             {
                 "item_id": probes["item_id"].to_numpy()[pi],

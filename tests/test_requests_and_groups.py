@@ -109,3 +109,18 @@ def test_few_unlike_faces_are_measured_in_the_approximate_search(spark, monkeypa
     # Every pair that is measured counts as near.
     monkeypatch.setattr(faces, "euclidean_distance", lambda a, b: F.lit(0.0))
     assert 1500 <= faces.approx_pairs_within(probes, gallery, 0.5).count() < 1600
+
+
+def test_a_block_of_faces_is_scored_in_little_memory():
+    rng = np.random.default_rng(5)
+    vectors = list(rng.normal(0, 0.1, (3000, 128)))
+    probes = pd.DataFrame({"item_id": range(3000), "position": 1, "vector": vectors, "radius": 0.0})
+    gallery = pd.DataFrame({"gallery_item_id": range(3000), "label": "a", "enrolled": vectors, "enrolled_radius": 0.0})
+    tracemalloc.start()
+    try:
+        pairs = faces._score_block(0.5)(probes, gallery)
+        most = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert (pairs["item_id"] == pairs["gallery_item_id"]).all() and len(pairs) == 3000
+    assert most < 100e6
