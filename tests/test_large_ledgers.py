@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import re
+from decimal import Decimal
 
 from ledgerspark import jobs
+from ledgerspark.plans import clustering
 
 
 def test_generated_ledger_code_is_small_enough_to_be_compiled(spark, sf0001, capsys):
@@ -25,3 +27,12 @@ def test_amounts_skip_blanks_and_tokens(spark):
     texts = spark.createDataFrame([(t,) for t in ("", " ", "NA", "∑", "0.00", " 12.345", "-1", "x", None)], "t string")
     assert [None if r[0] is None else str(r[0]) for r in texts.select(to_amount("t")).collect()] == [None] * 5 + ["12.35", "-1.00", None, None]
     assert [r[0] is None for r in texts.select(to_amount("t", tokens=("-1",))).collect()][5:7] == [False, True]
+
+
+def test_features_are_summed_exactly(spark):
+    # As doubles, the cents would be lost beside the large amounts.
+    rows = [(9e14, 0.01), (-9e14, 0.02), (0.01, 0.03), (0.25, -0.07), (-1e15, 5.0)]
+    data = spark.createDataFrame(rows, "_f0 double, _f1 double").repartition(3)
+    found = clustering._exact_sums(data, [[0.0, 0.0], [-1e15, 5.0]], ["_f0", "_f1"]).collect()
+    sums = {r["_c"]: (r["_n"], r["_f0"], r["_f1"]) for r in found}
+    assert sums == {0: (3, Decimal("9e14") + Decimal("0.26"), Decimal("-0.03")), 1: (2, Decimal("-1.9e15"), Decimal("5.02"))}
