@@ -34,7 +34,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, LongType, StructField, StructType
 
-from .common import staged, text_or_empty
+from .common import release_memory, staged, text_or_empty
 from .components import connected_components
 from .rolling import RangeHashes, mixed
 
@@ -128,6 +128,7 @@ def _lists(arrays: tuple[np.ndarray, ...]) -> pa.Array:
 def _signatures(texts: pa.Array) -> pa.Array:
     n, a, b, bands, sketches = zip(*map(_signature, shingle_sets(texts.to_pylist())), strict=True) if len(texts) else ((),) * 5
     ints = [pa.array(x, pa.int64()) for x in (n, a, b)]
+    release_memory()
     return pa.StructArray.from_arrays([*ints, _lists(bands), _lists(sketches)], _SIGNATURE.names)
 
 

@@ -28,7 +28,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from .common import staged, text_or_empty
+from .common import release_memory, staged, text_or_empty
 from .text_stats import text_counts
 
 _WORD = re.compile(r"\w+")
@@ -136,6 +136,7 @@ def text_evidence(text: str | Column, model: TextModel) -> Column:
     @F.arrow_udf("double")
     def evidence(texts: pa.Array) -> pa.Array:
         features = np.array([text_features(t or "", model.signs) for t in texts.to_pylist()]).reshape(-1, len(model.centre))
+        release_memory()
         return pa.array(model.evidence(features))
 
     return evidence(text)
