@@ -5,6 +5,8 @@ from __future__ import annotations
 import re
 from decimal import Decimal
 
+import numpy as np
+
 from ledgerspark import jobs
 from ledgerspark.plans import clustering
 
@@ -36,3 +38,24 @@ def test_features_are_summed_exactly(spark):
     found = clustering._exact_sums(data, [[0.0, 0.0], [-1e15, 5.0]], ["_f0", "_f1"]).collect()
     sums = {r["_c"]: (r["_n"], r["_f0"], r["_f1"]) for r in found}
     assert sums == {0: (3, Decimal("9e14") + Decimal("0.26"), Decimal("-0.03")), 1: (2, Decimal("-1.9e15"), Decimal("5.02"))}
+
+
+def test_few_steps_of_kmeans_read_all_rows(spark, monkeypatch):
+    rows = spark.range(30_000).selectExpr("id", "pow(rand(3), 3) * 9000 AS _f0", "rand(4) * 5000 AS _f1").repartition(4).persist()
+    x = np.array(rows.select("_f0", "_f1").collect()).T
+    monkeypatch.setattr(clustering, "_OPEN_ROWS", 3000)
+    passes, one_pass = [], clustering._pass_over_rows
+    monkeypatch.setattr(clustering, "_pass_over_rows", lambda *a: passes.append(a) or one_pass(*a))
+    start = [[float(i), 10.0 * i] for i in range(5)]
+    found = clustering._steps_near_borders(rows, start, ["_f0", "_f1"])
+
+    expected, steps = np.array(start), 0
+    while True:
+        nearest = ((x[:, None] - expected.T[:, :, None]) ** 2).sum(0).argmin(0)
+        means = np.array([x[:, nearest == i].mean(1) for i in range(5)])
+        if np.allclose(means, expected, rtol=0, atol=1e-9):
+            break
+        expected, steps = means, steps + 1
+    rows.unpersist()
+    np.testing.assert_allclose(found, expected, atol=1e-5)
+    assert len(passes) < steps / 2
