@@ -59,3 +59,12 @@ def test_few_steps_of_kmeans_read_all_rows(spark, monkeypatch):
     rows.unpersist()
     np.testing.assert_allclose(found, expected, atol=1e-5)
     assert len(passes) < steps / 2
+
+
+def _plan(df, capsys) -> str:
+    df.explain()
+    return capsys.readouterr().out
+
+
+def test_monthly_summary_does_not_sort_ledger_rows_for_the_chart(spark, sf0001, capsys):
+    assert "ShuffledHashJoin [path" in _plan(jobs.monthly_income_expense(spark, sf0001), capsys)
