@@ -68,3 +68,7 @@ def _plan(df, capsys) -> str:
 
 def test_monthly_summary_does_not_sort_ledger_rows_for_the_chart(spark, sf0001, capsys):
     assert "ShuffledHashJoin [path" in _plan(jobs.monthly_income_expense(spark, sf0001), capsys)
+
+
+def test_enriched_ledger_is_not_sorted_for_its_lookups(spark, sf0001, capsys):
+    assert _plan(jobs.ledger_enriched(spark, sf0001), capsys).count("ShuffledHashJoin [path") == 2
