@@ -72,3 +72,8 @@ def test_monthly_summary_does_not_sort_ledger_rows_for_the_chart(spark, sf0001,
 
 def test_enriched_ledger_is_not_sorted_for_its_lookups(spark, sf0001, capsys):
     assert _plan(jobs.ledger_enriched(spark, sf0001), capsys).count("ShuffledHashJoin [path") == 2
+
+
+def test_orphan_accounts_are_added_up_before_the_chart_is_looked_up(spark, sf0001, capsys):
+    plan = _plan(jobs.orphan_ledger_accounts(spark, sf0001), capsys)
+    assert plan.index("LeftAnti") < plan.index("HashAggregate")
