@@ -9,11 +9,14 @@ from __future__ import annotations
 import io
 import zipfile
 from collections.abc import Iterator, Sequence
+from itertools import islice
 
 import pandas as pd
 from pyspark.sql import DataFrame
 
 LINES_SCHEMA = "archive string, member string, line_no int, line string"
+#: Lines that are handed on at a time, so that memory does not grow with the number of archives.
+_LINES_AT_ONCE = 20_000
 
 
 def archive_lines(
@@ -34,11 +37,13 @@ def archive_lines(
 def _expand(member_patterns: Sequence[str], encoding: str):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
-            rows = []
-            for path, content in zip(pdf["path"], pdf["content"]):
-                name = path.rstrip("/").rsplit("/", 1)[-1]
-                rows.extend((name, m, n, line) for m, n, line in archive_lines(bytes(content), member_patterns, encoding))
-            yield pd.DataFrame(rows, columns=["archive", "member", "line_no", "line"])
+            found = (
+                (path.rstrip("/").rsplit("/", 1)[-1], *line)
+                for path, content in zip(pdf["path"], pdf["content"])
+                for line in archive_lines(bytes(content), member_patterns, encoding)
+            )
+            while rows := list(islice(found, _LINES_AT_ONCE)):
+                yield pd.DataFrame(rows, columns=["archive", "member", "line_no", "line"])
 
     return run
 

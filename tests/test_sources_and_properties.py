@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from ledgerspark.operators import exact_quantiles, quantiles_by_histogram
 from ledgerspark.plans import clustering, faces, fx
+from ledgerspark.sources import archives, workbook
 from ledgerspark.sources.archives import archive_lines, lines_to_zip
 from ledgerspark.sources.fetch import fetch_payloads
 from ledgerspark.sources.html import table_grid
@@ -278,3 +279,14 @@ def test_bi_clusters_equal_the_clustering_job(spark, sf0001):
     assert joined.filter(table["bi_cluster"].isNull() | clusters["cluster"].isNull()).count() == 0
     assert joined.filter(table["bi_cluster"] != clusters["cluster"]).count() == 0
     assert table.count() == clusters.count() > 0
+
+
+def test_decoded_rows_are_handed_on_in_parts(monkeypatch):
+    monkeypatch.setattr(archives, "_LINES_AT_ONCE", 4)
+    monkeypatch.setattr(workbook, "_ROWS_AT_ONCE", 4)
+    lines = pd.DataFrame({"member": ["a"] * 5, "line_no": range(1, 6), "line": list("vwxyz")})
+    book = workbook.encode_xlsx([("S", [[str(i), None, i] for i in range(5)])])
+    for decode, content in ((archives._expand((), "latin-1"), archives.lines_to_zip(lines)), (workbook._decode_batches(None), book)):
+        parts = list(decode(iter([pd.DataFrame({"path": ["/in/1", "/in/2"], "content": [content] * 2})])))
+        assert [len(p) for p in parts] == [4, 4, 2]
+    assert parts[2]["cells"].tolist() == [["3", None, "3"], ["4", None, "4"]]
